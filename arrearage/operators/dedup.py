@@ -22,15 +22,45 @@ def keep_best(df: DataFrame, keys: Sequence[Column], order: Sequence[Column],
     return best if rank_name else best.drop(rn)
 
 
+def ascending_key(order: Sequence[tuple[str, bool, bool]]) -> Column:
+    """A struct whose ascending order is the given sort order.
+
+    ``order`` lists ``(numeric column, descending, nulls_last)``.  Each column becomes a
+    null flag and a null-free value (negated when descending), so plain struct
+    comparison - as ``min`` does - reproduces the requested order.
+    """
+    parts = []
+    for i, (name, descending, nulls_last) in enumerate(order):
+        c = F.col(name)
+        flag = c.isNull() if nulls_last else c.isNotNull()
+        value = c.cast("decimal(38,0)")
+        value = F.coalesce(-value if descending else value, F.lit(0).cast("decimal(38,0)"))
+        parts += [flag.alias(f"n{i}"), value.alias(f"v{i}")]
+    return F.struct(*parts)
+
+
 def dedup_with_passthrough(df: DataFrame, keys: Sequence[Column], eligible: Column,
-                           order: Sequence[Column], rank_name: str) -> DataFrame:
-    """Deduplicate the ``eligible`` rows by ``keys``; every other row passes untouched.
+                           order: Sequence[tuple[str, bool, bool]], rank_name: str) -> DataFrame:
+    """Keep the best ``eligible`` row per group of ``keys``; pass every other row through.
 
-    Both parts carry ``rank_name = 1`` and are combined as a bag union.
+    One aggregation does both.  Eligible rows group by ``keys`` and keep the minimum of
+    ``(sort key, row)``; other rows group by the whole row, keeping a copy count, and
+    are expanded back to as many copies.  Partial aggregation runs before the shuffle,
+    so a hot group sends one row per task, and the input is read once.  Output rows
+    carry ``rank_name = 1``.
     """
-    kept = keep_best(df.where(eligible), keys, order, rank_name)
-    passed = df.where(~eligible | eligible.isNull()).withColumn(rank_name, F.lit(1))
-    return kept.unionByName(passed)
+    columns = df.columns
+    row = F.struct(*[F.col(c) for c in columns])
+    is_kept = F.coalesce(eligible, F.lit(False))
+    group = [F.when(is_kept, k).alias(f"_g{i}") for i, k in enumerate(keys)]
+    group.append(F.when(~is_kept, row).alias("_whole"))
+    best = F.min(F.struct(F.when(is_kept, ascending_key(order)).alias("k"), row.alias("r")))
+    grouped = df.groupBy(*group).agg(best.alias("_best"), F.count(F.lit(1)).alias("_n"),
+                                     F.max(is_kept.cast("int")).alias("_kept"))
+    copies = F.when(F.col("_kept") == 1, F.lit(1)).otherwise(F.col("_n")).cast("int")
+    expanded = grouped.select(F.col("_best.r").alias("_row"), F.explode(F.sequence(F.lit(1), copies)))
+    return expanded.select(*[F.col("_row").getField(c).alias(c) for c in columns]) \
+        .withColumn(rank_name, F.lit(1))
 
 
 def dedup_losers(df: DataFrame, keys: Sequence[Column], order: Sequence[Column],

@@ -23,7 +23,7 @@ from arrearage.functions.dates import age_days
 from arrearage.operators import (attach_attribute, dedup_with_passthrough, positional_match,
                                  range_join)
 from arrearage.schemas import MONEY
-from arrearage.sources.tables import Sources
+from arrearage.sources.tables import Sources, spread
 
 PAYMENT_COLUMNS = ["case_id", "payment_id", "payment_date", "payed_capital", "payment_insert_date",
                    "payment_insert_time", "pay_insert_filename", "payment_insert_user"]
@@ -47,7 +47,7 @@ def described_invoices(invoices: DataFrame, cfg: RunConfig) -> DataFrame:
     never shuffled.
     """
     text = F.col("description")
-    return invoices.select(
+    return spread(invoices).select(
         "invoice_id", "case_id", "invoice_number",
         F.col("update_date").cast("date").alias("update_date"),
         F.col("original_capital").alias("invoice_original_capital"),
@@ -103,13 +103,17 @@ def dedup_order() -> list[Column]:
             F.col("live_dpd").desc_nulls_last()]
 
 
+# The same order as (column, descending, nulls last), for the aggregation form.
+DEDUP_ORDER = (("dpd_invoice", True, True), ("invoice_id", False, True), ("live_dpd", True, True))
+
+
 def has_title_code() -> Column:
     code = F.col("codigo_titulo")
     return code.isNotNull() & (code != "")
 
 
 def dedup_titles(dated: DataFrame) -> DataFrame:
-    return dedup_with_passthrough(dated, dedup_keys(), has_title_code(), dedup_order(), "rn_titulo")
+    return dedup_with_passthrough(dated, dedup_keys(), has_title_code(), DEDUP_ORDER, "rn_titulo")
 
 
 def deduped_invoices(src: Sources, cfg: RunConfig) -> DataFrame:
@@ -226,7 +230,10 @@ def matched_payments(src: Sources, cfg: RunConfig, aged: DataFrame | None = None
     """
     aged = aged if aged is not None else aged_invoices(src, cfg)
     payments = payments if payments is not None else month_payments(src, cfg)
-    invoices = (paid(aged).join(payments.select("case_id").distinct(), "case_id", "left_semi")
+    # An inner join with the distinct cases (not a semi join, which the optimiser would
+    # push below the invoice aggregation) keeps the aged plan identical to its other
+    # uses, so its shuffle is computed once and reused.
+    invoices = (paid(aged).join(payments.select("case_id").distinct(), "case_id")
                           .select("invoice_id", "case_id", "invoice_number"))
     pairs = positional_match(payments, invoices, "case_id", payment_order(), paid_invoice_order(),
                              "rn_pg", "rn_inv",

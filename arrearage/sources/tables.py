@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,31 +32,57 @@ def declare(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in wanted])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch scan over all cores when it has fewer splits than cores.
+
+    A source stored as one large row group is read by a single task, which then also
+    runs every per-row expression before the first shuffle.  Large sources have far
+    more splits than cores and are left untouched, so the extra shuffle only ever
+    happens on small inputs.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One source from ``{root}/{name}.parquet``, conformed to its declared schema."""
     return declare(spark.read.parquet(source_path(root, name)), name)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The eight input relations of a run; every frame is lazy."""
+    """The eight input relations of a run.
+
+    A source is opened on first use, so a query that needs two sources resolves only
+    those two files.  Every frame is lazy.
+    """
 
-    cases: DataFrame
-    invoices: DataFrame
-    case_attributes: DataFrame
-    debtors: DataFrame
-    persons: DataFrame
-    payments: DataFrame
-    promises: DataFrame
-    rate_bands: DataFrame
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None,
+                 **frames: DataFrame) -> None:
+        unknown = set(frames) - set(SOURCE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown source(s): {', '.join(sorted(unknown))}")
+        self._spark, self._root, self._frames = spark, root, dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SOURCE_NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._spark is None:
+                raise AttributeError(f"source {name} was not given")
+            self._frames[name] = read_source(self._spark, self._root, name)
+        return self._frames[name]
 
     def items(self):
         return [(n, getattr(self, n)) for n in SOURCE_NAMES]
 
 
 def read_sources(spark: SparkSession, root: str) -> Sources:
-    """All eight sources under ``root``; reading only resolves file schemas."""
-    return Sources(**{n: read_source(spark, root, n) for n in SOURCE_NAMES})
+    """The sources under ``root``, each opened when a query first needs it."""
+    return Sources(spark, root)
 
 
 def load_counts(sources: Sources) -> DataFrame:
