@@ -1,0 +1,25 @@
+"""Size probes that choose between plans, remembered per input.
+
+A probe (largest group, interval-table size) only picks between two plans that give
+the same rows, so a remembered answer can never change a result, only the plan.
+Answers are keyed by the frame's semantic plan hash and its input files; new files
+give a new key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_ANSWERS: dict[tuple, int] = {}
+
+
+def remembered(kind: str, df: DataFrame, measure: Callable[[DataFrame], int]) -> int:
+    try:
+        key = (kind, df.semanticHash(), tuple(sorted(df.inputFiles())))
+    except Exception:
+        return measure(df)
+    if key not in _ANSWERS:
+        _ANSWERS[key] = measure(df)
+    return _ANSWERS[key]

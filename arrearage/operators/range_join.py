@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearage.operators.probes import remembered
+
 # Interval tables up to this many rows are broadcast to every task.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -26,7 +28,7 @@ def range_join(df: DataFrame, intervals: DataFrame, value: str, low: str, high:
     to fit in memory.
     """
     keys = list(keys)
-    size = intervals.count()
+    size = remembered("rows", intervals, lambda frame: frame.count())
     cond = F.col(value).between(F.col(low), F.col(high))
     if size <= max_broadcast_rows:
         on = cond

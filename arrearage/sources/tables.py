@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arrearage.schemas import SOURCE_NAMES, SOURCES, columns_of
 
@@ -48,9 +49,34 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+_FILE_SCHEMAS: dict[tuple, StructType] = {}
+
+
+def _file_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema stored in ``path``'s files, remembered per path and file listing."""
+    try:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        st = fs.getFileStatus(jpath)
+        key = (path, st.getLen(), st.getModificationTime(), st.isDirectory())
+    except Exception:
+        return None
+    if key not in _FILE_SCHEMAS:
+        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FILE_SCHEMAS[key]
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One source from ``{root}/{name}.parquet``, conformed to its declared schema."""
-    return declare(spark.read.parquet(source_path(root, name)), name)
+    """One source from ``{root}/{name}.parquet``, conformed to its declared schema.
+
+    The file schema is read once per file version and then passed to the reader, so
+    reopening a source does not read file footers again.
+    """
+    path = source_path(root, name)
+    schema = _file_schema(spark, path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return declare(reader.parquet(path), name)
 
 
 class Sources:
