@@ -178,6 +178,13 @@ def summary_report(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CL
     return output(reports.summary_report(fact), "summary_report")
 
 
+def detail_report(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
+                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The commission fact as the detail export's text cells, with display headers."""
+    fact = stages.commission_rows(read_sources(spark, sf_dir), _cfg(client_id, as_of))
+    return reports.detail_report(fact)
+
+
 def run_totals(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     fact = stages.commission_rows(read_sources(spark, sf_dir), _cfg(client_id, as_of))
