@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrearage.operators.probes import remembered
+from arrearage.sources.storage import storage_root
 
 # Largest group numbered inside a single task.
 MAX_GROUP_ROWS = 2_000_000
@@ -31,16 +32,18 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
 
 
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str,
-                  bound: DataFrame | None = None, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                  bound: DataFrame | None = None, max_group_rows: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... per group of ``keys`` in ``order``.
 
     ``order`` holds sort expressions such as ``F.col("d").asc_nulls_first()``; rows
     that tie on it get consecutive numbers in an arbitrary order, so callers add
     tie-breakers until only identical rows can tie.  ``bound`` may be any frame with
     the key columns whose group sizes are at least those of ``df`` (for example the
-    raw source); it makes the size check cheaper.
+    raw source); it makes the size check cheaper.  ``max_group_rows`` defaults to
+    ``MAX_GROUP_ROWS``.
     """
-    if largest_group(bound if bound is not None else df, keys) <= max_group_rows:
+    limit = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
+    if largest_group(bound if bound is not None else df, keys) <= limit:
         window = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(name, F.row_number().over(window))
     return _number_spread(df, list(keys), list(order), name)
@@ -48,7 +51,9 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
 
 def _number_spread(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    storage_root(spark)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
     full_order = [F.col(k).asc() for k in keys] + order
     # Slice numbers and positions are fixed by a reliable checkpoint, so a
     # recomputed task can never renumber rows the offsets were computed from.

@@ -134,12 +134,17 @@ def daily_collections(payments: DataFrame) -> DataFrame:
 
 
 def monthly_collections(src: Sources) -> DataFrame:
-    """Per client and calendar month of the whole history: payments, amount, cases."""
+    """Per client and calendar month of the whole history: payments, amount, cases.
+
+    Aggregated per (client, month, case) first and then per (client, month), so the
+    distinct case count needs no row expansion and each level combines map-side.
+    """
     cases = src.cases.select("case_id", "client_id")
     rows = src.payments.where(F.col("payment_date").isNotNull()).join(cases, "case_id")
-    return rows.groupBy("client_id", F.trunc("payment_date", "month").alias("month")).agg(
-        _rows().alias("payments"), _money_sum("payed_capital").alias("amount"),
-        F.countDistinct("case_id").alias("cases"))
+    per_case = rows.groupBy("client_id", F.trunc("payment_date", "month").alias("month"), "case_id").agg(
+        _rows().alias("_n"), F.sum("payed_capital").alias("_amount"))
+    return per_case.groupBy("client_id", "month").agg(
+        F.sum("_n").alias("payments"), _money_sum("_amount").alias("amount"), _rows().alias("cases"))
 
 
 def top_commission_cases(src: Sources, cfg: RunConfig, k: int = 100) -> DataFrame:
@@ -160,19 +165,25 @@ def top_commission_cases(src: Sources, cfg: RunConfig, k: int = 100) -> DataFram
 def debtor_exposure(src: Sources) -> DataFrame:
     """Open capital per debtor tax id across all cases and clients.
 
-    Re-imported invoice copies are collapsed by invoice id first, so each invoice
-    counts once.
+    Client and case counts come from the small case-to-tax-id table; invoice counts
+    and open capital from invoices collapsed by invoice id (re-imported copies count
+    once), so neither side needs a distinct-count expansion.
     """
     tax = tax_id_digits("persons_born_number")
     owners = (src.cases.select("case_id", "client_id", "debtor_id")
               .join(src.debtors, "debtor_id").join(src.persons, "persons_id")
               .select("case_id", "client_id", tax.alias("tax_id"))
               .where(F.col("tax_id").isNotNull() & (F.col("tax_id") != "")))
-    invoices = src.invoices.select("invoice_id", "case_id", "actual_capital").dropDuplicates(["invoice_id"])
-    rows = owners.join(invoices, "case_id", "left")
-    return rows.groupBy("tax_id").agg(
-        F.countDistinct("client_id").alias("clients"), F.countDistinct("case_id").alias("cases"),
-        F.countDistinct("invoice_id").alias("invoices"), _money_sum("actual_capital").alias("open_capital"))
+    people = owners.groupBy("tax_id").agg(F.countDistinct("client_id").alias("clients"),
+                                          F.countDistinct("case_id").alias("cases"))
+    invoices = (src.invoices.groupBy("invoice_id")
+                .agg(F.first("case_id").alias("case_id"), F.first("actual_capital").alias("actual_capital")))
+    owned = owners.select("case_id", "tax_id").distinct().join(invoices, "case_id").groupBy("tax_id").agg(
+        _rows().alias("invoices"), F.sum("actual_capital").alias("_open"))
+    return (people.join(owned, "tax_id", "left")
+                  .select("tax_id", "clients", "cases",
+                          F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"),
+                          F.coalesce("_open", F.lit(0)).cast(MONEY).alias("open_capital")))
 
 
 def promise_follow_up(src: Sources, cfg: RunConfig) -> DataFrame:
