@@ -77,8 +77,17 @@ def age_days(due: Column | str, as_of: dt.date) -> Column:
     return F.datediff(F.lit(as_of), _col(due))
 
 
+def ageing_band_sql(days: str, bands=AGEING_BANDS) -> str:
+    """The ageing band label of column ``days`` as one SQL ``CASE`` expression."""
+    whens = " ".join(f"WHEN `{days}` BETWEEN {first} AND {last} THEN '{band_label(letter, first, last, pct)}'"
+                     for letter, first, last, pct in bands)
+    return f"CASE {whens} ELSE '' END"
+
+
 def ageing_band(days: Column | str, bands=AGEING_BANDS) -> Column:
     """Band label of an age in days; ``''`` for null ages or ages outside every band."""
+    if isinstance(days, str):
+        return F.expr(ageing_band_sql(days, bands))
     days = _col(days)
     result: Column | None = None
     for letter, first, last, percent in bands:

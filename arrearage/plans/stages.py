@@ -145,11 +145,13 @@ def age(totals: DataFrame, cfg: RunConfig) -> DataFrame:
     """Status, best days past due and ageing band as of the run date."""
     days = age_days("data_vencimento", cfg.as_of)
     return (totals
-            .withColumn("valor_pago_invoice", F.col("valor_pago"))
-            .withColumn("status_pagamento",
-                        payment_status("actual_capital_total", "original_capital_total"))
-            .withColumn("dpd_final", F.coalesce(days, F.col("dpd_invoice"), F.col("live_dpd")))
-            .withColumn("fase", ageing_band(days, cfg.ageing_bands)))
+            .withColumns({
+                "valor_pago_invoice": F.col("valor_pago"),
+                "status_pagamento": payment_status("actual_capital_total", "original_capital_total"),
+                "dpd_final": F.coalesce(days, F.col("dpd_invoice"), F.col("live_dpd")),
+                "_age_days": days})
+            .withColumn("fase", ageing_band("_age_days", cfg.ageing_bands))
+            .drop("_age_days"))
 
 
 def aged_invoices(src: Sources, cfg: RunConfig) -> DataFrame:

@@ -97,9 +97,10 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     Casts are ANSI casts: a value that does not fit its declared type fails the job
     instead of silently becoming null.
     """
-    cols: list[Column] = []
+    have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    cols: list[Column | str] = []
     for name, typ in columns_of(ddl):
-        cols.append(F.col(name).cast(typ).alias(name))
+        cols.append(name if have.get(name) == typ else F.col(name).cast(typ).alias(name))
     return df.select(*cols)
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from arrearage.operators.probes import remembered
 
 from arrearage.schemas import SOURCE_NAMES, SOURCES, columns_of
 
@@ -18,19 +20,35 @@ def source_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def _checked_cast(c: str, typ: str, name: str):
+    """``c`` cast to ``typ``; a non-null value that does not convert fails the job.
+
+    Written with ``try_cast`` and ``raise_error`` so that the failure does not depend
+    on the session's ANSI setting.
+    """
+    value = F.col(c).try_cast(typ)
+    bad = F.col(c).isNotNull() & value.isNull()
+    message = F.concat(F.lit(f"{name}.{c}: cannot read "), F.col(c).cast("string"), F.lit(f" as {typ}"))
+    return F.when(bad, F.raise_error(message)).otherwise(value).alias(c)
+
+
 def declare(df: DataFrame, name: str) -> DataFrame:
     """Project a raw frame onto the source's declared schema.
 
-    Fails on a missing column.  Values are converted with ANSI casts, so a value that
-    cannot take the declared type fails the job when it is read rather than turning
-    into null.  Extra columns are dropped, which lets the scan prune them.
+    Fails at once on a missing column or on a stored type that cannot be converted to
+    the declared one at all; a value that cannot take the declared type fails the job
+    when it is read instead of turning into null.  Extra columns are dropped, which
+    lets the scan prune them.
     """
-    present = set(df.columns)
+    present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     wanted = columns_of(SOURCES[name])
     missing = [c for c, _ in wanted if c not in present]
     if missing:
         raise SourceSchemaError(f"{name}: missing column(s) {', '.join(missing)}")
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in wanted])
+    try:
+        return df.select(*[F.col(c) if present[c] == t else _checked_cast(c, t, name) for c, t in wanted])
+    except AnalysisException as err:
+        raise SourceSchemaError(f"{name}: a stored type cannot become its declared type ({err})") from err
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -44,39 +62,40 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if remembered("splits", df, lambda frame: frame.rdd.getNumPartitions()) >= cores:
         return df
     return df.repartition(cores)
 
 
-_FILE_SCHEMAS: dict[tuple, StructType] = {}
+_OPENED: dict[tuple, DataFrame] = {}
 
 
-def _file_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The schema stored in ``path``'s files, remembered per path and file listing."""
+def _file_version(spark: SparkSession, path: str) -> tuple | None:
     try:
         jvm = spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         st = fs.getFileStatus(jpath)
-        key = (path, st.getLen(), st.getModificationTime(), st.isDirectory())
+        return (st.getLen(), st.getModificationTime(), st.isDirectory())
     except Exception:
         return None
-    if key not in _FILE_SCHEMAS:
-        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _FILE_SCHEMAS[key]
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One source from ``{root}/{name}.parquet``, conformed to its declared schema.
 
-    The file schema is read once per file version and then passed to the reader, so
-    reopening a source does not read file footers again.
+    The declared relation is remembered per session, path and file version (size and
+    modification time), like a catalog lookup: reopening an unchanged source costs one
+    file status call, and a rewritten source is opened afresh.
     """
     path = source_path(root, name)
-    schema = _file_schema(spark, path)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return declare(reader.parquet(path), name)
+    version = _file_version(spark, path)
+    if version is None:
+        return declare(spark.read.parquet(path), name)
+    key = (id(spark), path, name, version)
+    if key not in _OPENED:
+        _OPENED[key] = declare(spark.read.parquet(path), name)
+    return _OPENED[key]
 
 
 class Sources:

@@ -166,6 +166,24 @@ def test_missing_column_fails(spark, scratch):
         read_source(spark, scratch, "cases")
 
 
+def test_uncastable_values_fail(spark, scratch):
+    spark.createDataFrame([("7", 516, "r", None, 1, "12"), ("x", 516, "r", None, 1, None)],
+                          "case_id string, client_id int, ref_number string, client_ref_number string, "
+                          "case_statute_id int, debtor_id string").write.parquet(f"{scratch}/cases.parquet")
+    cases = read_source(spark, scratch, "cases")
+    assert dict(cases.dtypes)["case_id"] == "bigint"
+    with pytest.raises(Exception, match="cannot read x as bigint"):
+        cases.select("case_id").collect()
+    assert cases.select("debtor_id").collect()[0][0] == 12
+
+
+def test_unconvertible_types_fail_at_once(spark, scratch):
+    spark.range(1).selectExpr("array(id) AS persons_id", "'1' AS persons_born_number") \
+        .write.parquet(f"{scratch}/persons.parquet")
+    with pytest.raises(SourceSchemaError):
+        read_source(spark, scratch, "persons")
+
+
 def test_load_sources_counts_rows(spark, odd):
     got = {r.table_name: r.row_count for r in q.load_sources(spark, odd).collect()}
     for name, rows in got.items():
