@@ -72,6 +72,18 @@ def in_month(day: Column | str, as_of: dt.date) -> Column:
     return (day >= F.lit(month_start(as_of))) & (day < F.lit(next_month_start(as_of)))
 
 
+def to_day(stamp: Column | str) -> Column:
+    """A timestamp's calendar day."""
+    return _col(stamp).cast("date")
+
+
+def days_past_due(due: Column | str, written_dpd: Column | str, live_dpd: Column | str,
+                  as_of: dt.date) -> Column:
+    """Best days past due: from the repaired due date to ``as_of``, else the DPD written
+    in the description, else the case's live DPD."""
+    return F.coalesce(age_days(due, as_of), _col(written_dpd), _col(live_dpd))
+
+
 def age_days(due: Column | str, as_of: dt.date) -> Column:
     """Days from the due date to ``as_of``; null without a due date."""
     return F.datediff(F.lit(as_of), _col(due))

@@ -89,7 +89,7 @@ def case_reconciliation(src: Sources, cfg: RunConfig) -> DataFrame:
     payments = stages.month_payments(src, cfg)
     aged = stages.aged_invoices(src, cfg)
     matched = stages.matched_payments(src, cfg, aged=aged, payments=payments)
-    fact = stages.commission_rows(src, cfg)
+    fact = stages.commission_rows(src, cfg, {"aged_invoices": aged, "matched_payments": matched})
     none = F.lit(None).cast(MONEY)
     parts = [
         payments.select("case_id", F.col("payed_capital").alias("received"), none.alias("matched"),

@@ -19,7 +19,7 @@ from arrearage.config import RunConfig
 from arrearage.functions import (ageing_band, commission, document_type, in_month, labelled_field,
                                  parse_dmy, payment_status, prorate, repair_due_date, safe_int,
                                  title_code, written_dpd)
-from arrearage.functions.dates import age_days
+from arrearage.functions.dates import age_days, days_past_due, to_day
 from arrearage.operators import (attach_attribute, dedup_with_passthrough, positional_match,
                                  range_join)
 from arrearage.schemas import MONEY
@@ -49,7 +49,7 @@ def described_invoices(invoices: DataFrame, cfg: RunConfig) -> DataFrame:
     text = F.col("description")
     return spread(invoices).select(
         "invoice_id", "case_id", "invoice_number",
-        F.col("update_date").cast("date").alias("update_date"),
+        to_day("update_date").alias("update_date"),
         F.col("original_capital").alias("invoice_original_capital"),
         F.col("actual_capital").alias("invoice_actual_capital"),
         title_code(text, cfg.title_code_labels).alias("codigo_titulo"),
@@ -148,7 +148,7 @@ def age(totals: DataFrame, cfg: RunConfig) -> DataFrame:
             .withColumns({
                 "valor_pago_invoice": F.col("valor_pago"),
                 "status_pagamento": payment_status("actual_capital_total", "original_capital_total"),
-                "dpd_final": F.coalesce(days, F.col("dpd_invoice"), F.col("live_dpd")),
+                "dpd_final": days_past_due("data_vencimento", "dpd_invoice", "live_dpd", cfg.as_of),
                 "_age_days": days})
             .withColumn("fase", ageing_band("_age_days", cfg.ageing_bands))
             .drop("_age_days"))
@@ -203,9 +203,16 @@ def month_payments(src: Sources, cfg: RunConfig, cases: DataFrame | None = None)
 
 
 def paid(aged: DataFrame) -> DataFrame:
+    """Invoices with a positive paid amount, whenever they were paid."""
     return aged.where(F.col("valor_pago_invoice") > 0)
 
 
+def reportable(rows: DataFrame, as_of) -> DataFrame:
+    """Paid invoices updated in the run month, or paired with a payment of the month."""
+    return rows.where((F.col("valor_pago") > 0)
+                      & (in_month("update_date", as_of) | F.col("payment_id").isNotNull()))
+
+
 def daily_paid_total(aged: DataFrame) -> DataFrame:
     """Per case and update day, the paid amount of paid invoices: the split denominator."""
     return (paid(aged).groupBy("case_id", F.col("update_date").alias("update_dia"))
@@ -272,9 +279,7 @@ def commission_rows(src: Sources, cfg: RunConfig, parts: dict[str, DataFrame] |
         "invoice_id", "payment_id", "payment_date",
         F.col("payed_capital").alias("payed_capital_original"),
         "payment_insert_date", "payment_insert_time", "pay_insert_filename", "payment_insert_user")
-    fact = (aged.where(F.col("valor_pago") > 0)
-                .join(matched, "invoice_id", "left")
-                .where(in_month("update_date", cfg.as_of) | F.col("payment_id").isNotNull()))
+    fact = reportable(aged.where(F.col("valor_pago") > 0).join(matched, "invoice_id", "left"), cfg.as_of)
     promise_keys = ["case_id"] if one_client else ["case_id", "client_id"]
     fact = fact.join(promises.select(*promise_keys, "promise_date", "promise_capital", "contact_date"),
                      promise_keys, "left")
