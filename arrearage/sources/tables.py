@@ -92,7 +92,7 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     version = _file_version(spark, path)
     if version is None:
         return declare(spark.read.parquet(path), name)
-    key = (id(spark), path, name, version)
+    key = (spark.sparkContext.applicationId, id(spark), path, name, version)
     if key not in _OPENED:
         _OPENED[key] = declare(spark.read.parquet(path), name)
     return _OPENED[key]
