@@ -69,6 +69,23 @@ def ageing_trend(src: Sources, cfg: RunConfig, dates: Sequence[dt.date]) -> Data
                                                _money_sum("_paid").alias("paid_total"))
 
 
+def case_commission_history(src: Sources, cfg: RunConfig, dates: Sequence[dt.date]) -> DataFrame:
+    """Commission per case at each of several run dates, built in one plan.
+
+    Each run date gets its own fact (its own month, ages and valid bands); the facts
+    are unioned and totalled per (run date, case).  The run-date independent part of
+    the plan (parsing and deduplication) is shared across the dates.
+    """
+    facts = [stages.commission_rows(src, cfg.with_as_of(d)).withColumn("as_of", F.lit(d))
+             for d in dict.fromkeys(dates)]
+    rows = facts[0]
+    for f in facts[1:]:
+        rows = rows.unionByName(f)
+    return rows.groupBy("as_of", "case_id").agg(
+        _rows().alias("fact_rows"), _money_sum("payed_capital_proporcional").alias("prorated"),
+        _money_sum("valor_comissao").alias("commission"))
+
+
 def case_balances(src: Sources, cfg: RunConfig) -> DataFrame:
     """Per client case: invoices, billed, remaining and paid capital, oldest age."""
     aged = stages.aged_invoices(src, cfg)

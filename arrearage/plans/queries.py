@@ -210,6 +210,14 @@ def ageing_trend(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIE
     return conform(rows, "as_of date, fase string, invoices bigint, paid_total decimal(18,2)")
 
 
+def case_commission_history(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
+                            dates: Sequence[dt.date] = DEFAULT_MONTH_ENDS) -> DataFrame:
+    """Per case and run date: fact rows, prorated payments and commission."""
+    rows = analytics.case_commission_history(read_sources(spark, sf_dir), _cfg(client_id, DEFAULT_AS_OF), dates)
+    return conform(rows, "as_of date, case_id bigint, fact_rows bigint, prorated decimal(18,2), "
+                         "commission decimal(18,2)")
+
+
 def case_balances(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     rows = analytics.case_balances(read_sources(spark, sf_dir), _cfg(client_id, as_of))

@@ -92,6 +92,17 @@ def test_backfill_months_are_independent(spark, odd, scratch):
     assert stored.where(F.col("data_carga") == months[-1]).count() == got[months[-1]][2]
 
 
+def test_case_history_equals_each_month(spark, odd):
+    history = q.case_commission_history(spark, odd)
+    for d in DEFAULT_MONTH_ENDS:
+        fact = q.commission_fact(spark, odd, as_of=d)
+        alone = fact.groupBy("case_id").agg(
+            F.count("*").alias("fact_rows"),
+            F.coalesce(F.sum("payed_capital_proporcional"), F.lit(0)).cast("decimal(18,2)").alias("prorated"),
+            F.coalesce(F.sum("valor_comissao"), F.lit(0)).cast("decimal(18,2)").alias("commission"))
+        assert as_set(history.where(F.col("as_of") == d).drop("as_of")) == as_set(alone)
+
+
 def test_ageing_trend_equals_runs_per_date(spark, odd):
     trend = q.ageing_trend(spark, odd)
     for d in DEFAULT_MONTH_ENDS:
