@@ -18,19 +18,20 @@ BUCKETS_PER_SPAN = 16
 
 
 def range_join(df: DataFrame, intervals: DataFrame, value: str, low: str, high: str,
-               keys: Sequence[str] = (), max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+               keys: Sequence[str] = (), max_broadcast_rows: int | None = None) -> DataFrame:
     """Attach every interval row with ``low <= df[value] <= high`` (and equal ``keys``).
 
     A value in no interval keeps its row with nulls; one in several intervals gets one
     row per interval.  The interval table is counted first: up to
     ``max_broadcast_rows`` rows it is broadcast and joined in place; beyond that both
     sides are bucketed on the value and equi-joined on the bucket, so neither side has
-    to fit in memory.
+    to fit in memory.  ``max_broadcast_rows`` defaults to ``MAX_BROADCAST_ROWS``.
     """
     keys = list(keys)
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
     size = remembered("rows", intervals, lambda frame: frame.count())
     cond = F.col(value).between(F.col(low), F.col(high))
-    if size <= max_broadcast_rows:
+    if size <= limit:
         on = cond
         right = intervals
         if keys:

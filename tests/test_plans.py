@@ -3,6 +3,7 @@ and the same rows whichever plan a size check picks."""
 
 from __future__ import annotations
 
+import importlib
 import os
 
 import pytest
@@ -59,6 +60,15 @@ def test_hot_case_numbering_gives_the_same_match(spark, monkeypatch):
         assert_same(getattr(q, name)(spark, odd), odd, sql[name])
 
 
+def test_fallback_plans_give_the_same_fact(spark, monkeypatch):
+    odd = os.path.join(data_dir(), "odd")
+    monkeypatch.setattr(numbering, "MAX_GROUP_ROWS", 0)
+    monkeypatch.setattr(importlib.import_module("arrearage.operators.range_join"), "MAX_BROADCAST_ROWS", 0)
+    df = q.commission_fact(spark, odd)
+    assert "BroadcastNestedLoopJoin" not in plan_text(df)
+    assert_same(df, odd, reference_queries()["commission_fact"])
+
+
 def test_results_do_not_depend_on_partition_count(spark):
     odd = os.path.join(data_dir(), "odd")
     before = sorted(map(str, q.commission_fact(spark, odd).collect()))
