@@ -186,7 +186,6 @@ def _sum0(c: str) -> str:
     return f"CAST(coalesce(sum({c}), 0) AS DECIMAL(18,2))"
 
 
-AGED_INVOICES_SQL = "WITH " + AGED.strip() + "\nSELECT * FROM aged_invoices"
 SUMMARY_REPORT_SQL = "WITH " + STAGES.strip() + """,
 rows AS (SELECT * FROM commission_fact WHERE valor_comissao IS NOT NULL),
 bands AS (
@@ -209,165 +208,208 @@ def _over(ctes: str, extra: str, select: str) -> str:
     return "WITH " + ctes.strip() + (",\n" + extra.strip() if extra.strip() else "") + "\n" + select
 
 
-def reference_queries() -> dict[str, str]:
-    """Query name to reference SQL."""
-    q: dict[str, str] = {}
-    q["client_cases"] = _stage_query(PARSED, "client_cases")
-    q["parsed_invoices"] = _stage_query(PARSED, "parsed_invoices")
-    q["dated_invoices"] = _stage_query(DATED, "dated_invoices")
-    q["deduped_invoices"] = _stage_query(DEDUPED, "deduped_invoices")
-    q["aged_invoices"] = AGED_INVOICES_SQL
-    for name in ("case_debtors", "promise_summary", "active_rate_bands", "month_payments",
-                 "daily_paid_total", "matched_payments", "commission_fact"):
-        q[name] = _stage_query(STAGES, name)
-    q["payment_ranks"] = _over(STAGES, "", "SELECT case_id, payment_id, payment_date, payed_capital, rn_pg "
-                                           "FROM payment_ranks")
-    q["paid_invoice_ranks"] = _over(STAGES, "", "SELECT invoice_id, case_id, invoice_number, update_date, rn_inv "
-                                                "FROM paid_invoice_ranks")
-    q["summary_report"] = SUMMARY_REPORT_SQL
-    q["run_totals"] = _over(STAGES, "", f"SELECT '04/2026' AS month, count(*) AS fact_rows, "
-                                        f"{_sum0('valor_comissao')} AS total_commission FROM commission_fact")
-    q["paid_by_band"] = _over(AGED, "", f"SELECT fase, count(*) AS invoices, {_sum0('valor_pago')} AS paid_total "
-                                        f"FROM aged_invoices GROUP BY fase")
-    q["portfolio_ageing"] = _over(AGED, "", f"SELECT fase, status_pagamento, count(*) AS invoices, "
+CLIENT_CASES_SQL = _stage_query(PARSED, "client_cases")
+
+PARSED_INVOICES_SQL = _stage_query(PARSED, "parsed_invoices")
+
+DATED_INVOICES_SQL = _stage_query(DATED, "dated_invoices")
+
+DEDUPED_INVOICES_SQL = _stage_query(DEDUPED, "deduped_invoices")
+
+AGED_INVOICES_SQL = "WITH " + AGED.strip() + "\nSELECT * FROM aged_invoices"
+
+CASE_DEBTORS_SQL = _stage_query(STAGES, "case_debtors")
+
+PROMISE_SUMMARY_SQL = _stage_query(STAGES, "promise_summary")
+
+ACTIVE_RATE_BANDS_SQL = _stage_query(STAGES, "active_rate_bands")
+
+MONTH_PAYMENTS_SQL = _stage_query(STAGES, "month_payments")
+
+DAILY_PAID_TOTAL_SQL = _stage_query(STAGES, "daily_paid_total")
+
+MATCHED_PAYMENTS_SQL = _stage_query(STAGES, "matched_payments")
+
+COMMISSION_FACT_SQL = _stage_query(STAGES, "commission_fact")
+
+PAYMENT_RANKS_SQL = (_over(STAGES, "", "SELECT case_id, payment_id, payment_date, payed_capital, rn_pg "
+                                           "FROM payment_ranks"))
+
+PAID_INVOICE_RANKS_SQL = (_over(STAGES, "", "SELECT invoice_id, case_id, invoice_number, update_date, rn_inv "
+                                                "FROM paid_invoice_ranks"))
+
+RUN_TOTALS_SQL = (_over(STAGES, "", f"SELECT '04/2026' AS month, count(*) AS fact_rows, "
+                                        f"{_sum0('valor_comissao')} AS total_commission FROM commission_fact"))
+
+PAID_BY_BAND_SQL = (_over(AGED, "", f"SELECT fase, count(*) AS invoices, {_sum0('valor_pago')} AS paid_total "
+                                        f"FROM aged_invoices GROUP BY fase"))
+
+PORTFOLIO_AGEING_SQL = (_over(AGED, "", f"SELECT fase, status_pagamento, count(*) AS invoices, "
                                             f"{_sum0('original_capital_total')} AS original_total, "
                                             f"{_sum0('actual_capital_total')} AS remaining_total, "
                                             f"{_sum0('valor_pago')} AS paid_total "
-                                            f"FROM aged_invoices GROUP BY fase, status_pagamento")
-    q["case_balances"] = _over(AGED, "", "SELECT case_id, count(*) AS invoices, "
+                                            f"FROM aged_invoices GROUP BY fase, status_pagamento"))
+
+CASE_BALANCES_SQL = (_over(AGED, "", "SELECT case_id, count(*) AS invoices, "
                                          "CAST(sum(original_capital_total) AS DECIMAL(18,2)) AS original_total, "
                                          "CAST(sum(actual_capital_total) AS DECIMAL(18,2)) AS remaining_total, "
                                          "CAST(sum(valor_pago) AS DECIMAL(18,2)) AS paid_total, "
-                                         "max(dpd_final) AS max_dpd FROM aged_invoices GROUP BY case_id")
-    q["unmatched_payments"] = _over(STAGES, "", """
+                                         "max(dpd_final) AS max_dpd FROM aged_invoices GROUP BY case_id"))
+
+UNMATCHED_PAYMENTS_SQL = (_over(STAGES, "", """
         SELECT p.case_id, p.payment_id, p.payment_date, p.payed_capital, p.rn_pg FROM payment_ranks p
-        WHERE p.rn_pg > coalesce((SELECT count(*) FROM paid_invoice_ranks i WHERE i.case_id = p.case_id), 0)""")
-    q["unmatched_paid_invoices"] = _over(STAGES, "", """
+        WHERE p.rn_pg > coalesce((SELECT count(*) FROM paid_invoice_ranks i WHERE i.case_id = p.case_id), 0)"""))
+
+UNMATCHED_PAID_INVOICES_SQL = (_over(STAGES, "", """
         SELECT i.invoice_id, i.case_id, i.invoice_number, i.update_date, i.valor_pago_invoice, i.rn_inv
         FROM paid_invoice_ranks i
-        WHERE i.rn_inv > coalesce((SELECT count(*) FROM month_payments p WHERE p.case_id = i.case_id), 0)""")
-    q["case_reconciliation"] = _over(STAGES, """
+        WHERE i.rn_inv > coalesce((SELECT count(*) FROM month_payments p WHERE p.case_id = i.case_id), 0)"""))
+
+CASE_RECONCILIATION_SQL = (_over(STAGES, """
         parts AS (
           SELECT case_id, payed_capital AS received, NULL AS matched, NULL AS prorated, NULL AS commission
           FROM month_payments
           UNION ALL SELECT case_id, NULL, payed_capital, NULL, NULL FROM matched_payments
           UNION ALL SELECT case_id, NULL, NULL, payed_capital_proporcional, valor_comissao FROM commission_fact)""",
         f"SELECT case_id, {_sum0('received')} AS received, {_sum0('matched')} AS matched, "
-        f"{_sum0('prorated')} AS prorated, {_sum0('commission')} AS commission FROM parts GROUP BY case_id")
-    for name, key in (("commission_by_document_type", "documento_tipo"),
-                      ("commission_by_statute", "case_statute_id")):
-        q[name] = _over(STAGES, "", f"SELECT {key}, count(*) AS fact_rows, {_sum0('valor_comissao')} AS commission "
-                                    f"FROM commission_fact GROUP BY {key}")
-    q["commission_by_import_file"] = _over(STAGES, "", f"""
+        f"{_sum0('prorated')} AS prorated, {_sum0('commission')} AS commission FROM parts GROUP BY case_id"))
+
+COMMISSION_BY_DOCUMENT_TYPE_SQL = (_over(STAGES, "", f"SELECT documento_tipo, count(*) AS fact_rows, {_sum0('valor_comissao')} AS commission "
+                                    f"FROM commission_fact GROUP BY documento_tipo"))
+
+COMMISSION_BY_STATUTE_SQL = (_over(STAGES, "", f"SELECT case_statute_id, count(*) AS fact_rows, {_sum0('valor_comissao')} AS commission "
+                                    f"FROM commission_fact GROUP BY case_statute_id"))
+
+COMMISSION_BY_IMPORT_FILE_SQL = (_over(STAGES, "", f"""
         SELECT pay_insert_filename, payment_insert_user, count(*) AS fact_rows,
                {_sum0('payed_capital_proporcional')} AS paid, {_sum0('valor_comissao')} AS commission
-        FROM commission_fact WHERE payment_id IS NOT NULL GROUP BY pay_insert_filename, payment_insert_user""")
-    q["daily_collections"] = _over(STAGES, "", f"""
+        FROM commission_fact WHERE payment_id IS NOT NULL GROUP BY pay_insert_filename, payment_insert_user"""))
+
+DAILY_COLLECTIONS_SQL = (_over(STAGES, "", f"""
         SELECT payment_date, count(*) AS payments, {_sum0('payed_capital')} AS amount,
-               count(DISTINCT case_id) AS cases FROM month_payments GROUP BY payment_date""")
-    q["top_commission_cases"] = _over(STAGES, """
+               count(DISTINCT case_id) AS cases FROM month_payments GROUP BY payment_date"""))
+
+TOP_COMMISSION_CASES_SQL = (_over(STAGES, """
         per_case AS (SELECT case_id, CAST(sum(valor_comissao) AS DECIMAL(18,2)) AS commission
                      FROM commission_fact GROUP BY case_id HAVING sum(valor_comissao) IS NOT NULL)""", """
         SELECT * FROM (
           SELECT CAST(row_number() OVER (ORDER BY commission DESC, case_id ASC) AS INTEGER) AS position,
-                 case_id, commission FROM per_case) WHERE position <= 100""")
-    q["promise_follow_up"] = _over(STAGES, "", f"""
+                 case_id, commission FROM per_case) WHERE position <= 100"""))
+
+PROMISE_FOLLOW_UP_SQL = (_over(STAGES, "", f"""
         SELECT s.case_id, s.promise_date, s.promise_capital, s.contact_date,
                (SELECT count(*) FROM month_payments p WHERE p.case_id = s.case_id) AS month_payments,
                CAST(coalesce((SELECT sum(payed_capital) FROM month_payments p WHERE p.case_id = s.case_id), 0)
                     AS DECIMAL(18,2)) AS paid_in_month
-        FROM promise_summary s""")
-    q["band_rate_mismatches"] = _over(STAGES, """
+        FROM promise_summary s"""))
+
+BAND_RATE_MISMATCHES_SQL = (_over(STAGES, """
         labelled AS (
           SELECT *, CASE WHEN regexp_extract(fase, '([0-9]+)%', 1) <> ''
                          THEN CAST(regexp_extract(fase, '([0-9]+)%', 1) AS INTEGER) END AS label_pct
           FROM commission_fact WHERE commission_rate IS NOT NULL)""", """
         SELECT invoice_id, fase, dpd_final, label_pct, commission_rate, valor_comissao FROM labelled
-        WHERE label_pct IS NULL OR label_pct <> commission_rate * 100""")
-    q["dpd_rate_lookup"] = _over(STAGES, "", """
+        WHERE label_pct IS NULL OR label_pct <> commission_rate * 100"""))
+
+DPD_RATE_LOOKUP_SQL = (_over(STAGES, "", """
         SELECT b.invoice_id, b.dpd_final, cm.dpd_on_payment_day_from, cm.dpd_on_payment_day_to, cm.commission_rate
         FROM aged_invoices b LEFT JOIN active_rate_bands cm
-          ON b.dpd_final BETWEEN cm.dpd_on_payment_day_from AND cm.dpd_on_payment_day_to""")
-    q["dedup_losers"] = _over(DEDUPED, """
+          ON b.dpd_final BETWEEN cm.dpd_on_payment_day_from AND cm.dpd_on_payment_day_to"""))
+
+DEDUP_LOSERS_SQL = (_over(DEDUPED, """
         winners AS (SELECT case_id AS w_case, lower(codigo_titulo) AS w_code, invoice_id AS kept_invoice_id
                     FROM ranked_titles WHERE rn_titulo = 1)""", """
         SELECT r.case_id, r.codigo_titulo, r.invoice_id, r.dpd_invoice, w.kept_invoice_id
         FROM ranked_titles r JOIN winners w ON w.w_case = r.case_id AND w.w_code = lower(r.codigo_titulo)
-        WHERE r.rn_titulo > 1""")
-    q["broken_debtor_links"] = _over(PARSED, "", """
+        WHERE r.rn_titulo > 1"""))
+
+BROKEN_DEBTOR_LINKS_SQL = (_over(PARSED, "", """
         SELECT c.case_id, c.debtor_id,
                CASE WHEN c.debtor_id IS NULL THEN 'no debtor id'
                     WHEN d.debtor_id IS NULL THEN 'debtor missing' ELSE 'person missing' END AS reason
         FROM client_cases c LEFT JOIN debtors d ON d.debtor_id = c.debtor_id
         LEFT JOIN persons p ON p.persons_id = d.persons_id
-        WHERE p.persons_id IS NULL""")
-    q["missed_late_payments"] = _over(PARSED, "", """
+        WHERE p.persons_id IS NULL"""))
+
+MISSED_LATE_PAYMENTS_SQL = (_over(PARSED, "", """
         SELECT p.case_id, p.payment_id, p.payment_date, p.payment_insert_date, p.payed_capital,
                CAST(p.payment_insert_date - p.payment_date AS INTEGER) AS lag_days
         FROM payments p WHERE p.case_id IN (SELECT case_id FROM client_cases)
-          AND date_trunc('month', p.payment_insert_date) > date_trunc('month', p.payment_date)""")
-    q.update(_table_queries())
-    return q
-
-
-def _table_queries() -> dict[str, str]:
-    """Queries over single source tables, no client filter."""
-    d = "description"
-    c, v = _field(d, "Competencia:"), _field(d, "Vencimento:")
-    q: dict[str, str] = {}
-    q["title_codes"] = f"SELECT invoice_id, {_code(d)} AS codigo_titulo FROM invoices"
-    q["description_date_texts"] = f"SELECT invoice_id, {c} AS competencia_raw, {v} AS vencimento_raw FROM invoices"
-    q["description_dpd"] = f"SELECT invoice_id, {_dpd(d)} AS dpd_invoice FROM invoices"
-    q["case_live_dpd"] = (f"SELECT case_id, case_attribute_value, {_int('case_attribute_value')} AS live_dpd "
+          AND date_trunc('month', p.payment_insert_date) > date_trunc('month', p.payment_date)"""))
+
+_DESCRIPTION = "description"
+_COMPETENCE_TEXT = _field(_DESCRIPTION, "Competencia:")
+_DUE_TEXT = _field(_DESCRIPTION, "Vencimento:")
+_DATE_TEXTS = f"(SELECT invoice_id, case_id, {_DESCRIPTION}, {_COMPETENCE_TEXT} AS c, {_DUE_TEXT} AS v FROM invoices) t"
+
+TITLE_CODES_SQL = (f"SELECT invoice_id, {_code(_DESCRIPTION)} AS codigo_titulo FROM invoices")
+
+DESCRIPTION_DATE_TEXTS_SQL = (f"SELECT invoice_id, {_COMPETENCE_TEXT} AS competencia_raw, {_DUE_TEXT} AS vencimento_raw FROM invoices")
+
+DESCRIPTION_DPD_SQL = (f"SELECT invoice_id, {_dpd(_DESCRIPTION)} AS dpd_invoice FROM invoices")
+
+CASE_LIVE_DPD_SQL = (f"SELECT case_id, case_attribute_value, {_int('case_attribute_value')} AS live_dpd "
                           f"FROM case_attributes WHERE case_attribute_type_id = 560")
-    texts = f"(SELECT invoice_id, case_id, {d}, {c} AS c, {v} AS v FROM invoices) t"
-    q["due_date_repair"] = (f"SELECT invoice_id, {_read_dmy('c')} AS competencia, {_read_dmy('v')} AS vencimento_original, "
-                            f"{_repaired('v', 'c')} AS data_vencimento FROM {texts}")
-    q["ageing_bands"] = (f"SELECT invoice_id, data_vencimento, CAST({AS_OF} - data_vencimento AS INTEGER) AS age_days, "
+
+DUE_DATE_REPAIR_SQL = (f"SELECT invoice_id, {_read_dmy('c')} AS competencia, {_read_dmy('v')} AS vencimento_original, "
+                            f"{_repaired('v', 'c')} AS data_vencimento FROM {_DATE_TEXTS}")
+
+AGEING_BANDS_SQL = (f"SELECT invoice_id, data_vencimento, CAST({AS_OF} - data_vencimento AS INTEGER) AS age_days, "
                          f"{_band(f'({AS_OF} - data_vencimento)')} AS fase "
-                         f"FROM (SELECT invoice_id, {_repaired('v', 'c')} AS data_vencimento FROM {texts}) r")
-    q["tax_id_types"] = ("SELECT persons_id, persons_born_number, CASE WHEN length(replace(replace(replace(replace("
+                         f"FROM (SELECT invoice_id, {_repaired('v', 'c')} AS data_vencimento FROM {_DATE_TEXTS}) r")
+
+TAX_ID_TYPES_SQL = ("SELECT persons_id, persons_born_number, CASE WHEN length(replace(replace(replace(replace("
                          "persons_born_number, '.', ''), '-', ''), '/', ''), ' ', '')) > 11 THEN 'CNPJ' ELSE 'CPF' END "
                          "AS documento_tipo FROM persons")
-    q["invoice_payment_status"] = ("SELECT invoice_id, original_capital - actual_capital AS paid, "
+
+INVOICE_PAYMENT_STATUS_SQL = ("SELECT invoice_id, original_capital - actual_capital AS paid, "
                                    "CASE WHEN actual_capital = 0 THEN 'PAGO TOTAL' WHEN actual_capital < original_capital "
                                    "THEN 'PAGO PARCIAL' ELSE 'EM ABERTO' END AS status_pagamento FROM invoices")
-    q["capital_anomalies"] = """
+
+CAPITAL_ANOMALIES_SQL = ("""
         SELECT * FROM (SELECT invoice_id, case_id, original_capital, actual_capital,
           CASE WHEN original_capital IS NULL THEN 'missing_original' WHEN actual_capital IS NULL THEN 'missing_actual'
                WHEN actual_capital < 0 THEN 'negative_remaining'
                WHEN actual_capital > original_capital THEN 'remaining_above_billed' END AS anomaly
-          FROM invoices) WHERE anomaly IS NOT NULL"""
-    q["attribute_conflicts"] = """
+          FROM invoices) WHERE anomaly IS NOT NULL""")
+
+ATTRIBUTE_CONFLICTS_SQL = ("""
         SELECT case_id, count(*) AS attribute_rows, count(DISTINCT case_attribute_value) AS distinct_values
-        FROM case_attributes WHERE case_attribute_type_id = 560 GROUP BY case_id HAVING count(*) >= 2"""
-    q["orphan_payments"] = """
+        FROM case_attributes WHERE case_attribute_type_id = 560 GROUP BY case_id HAVING count(*) >= 2""")
+
+ORPHAN_PAYMENTS_SQL = ("""
         SELECT case_id, payment_id, payment_date, payed_capital, payment_insert_date FROM payments p
-        WHERE NOT EXISTS (SELECT 1 FROM cases c WHERE c.case_id = p.case_id)"""
-    q["promise_client_mismatch"] = """
+        WHERE NOT EXISTS (SELECT 1 FROM cases c WHERE c.case_id = p.case_id)""")
+
+PROMISE_CLIENT_MISMATCH_SQL = ("""
         SELECT p.case_id, p.client_id, c.client_id AS case_client_id, p.promise_date, p.promise_capital, p.contact_date
         FROM promises p JOIN cases c ON c.case_id = p.case_id
-        WHERE p.client_id IS NULL OR p.client_id <> c.client_id"""
-    q["repeated_payment_ids"] = """
+        WHERE p.client_id IS NULL OR p.client_id <> c.client_id""")
+
+REPEATED_PAYMENT_IDS_SQL = ("""
         SELECT payment_id, count(*) AS copies,
                count(DISTINCT (case_id, payment_id, payment_date, payed_capital, payment_insert_date,
                                payment_insert_time, pay_insert_filename, payment_insert_user)) = 1 AS identical
-        FROM payments GROUP BY payment_id HAVING count(*) >= 2"""
-    q["monthly_collections"] = f"""
+        FROM payments GROUP BY payment_id HAVING count(*) >= 2""")
+
+MONTHLY_COLLECTIONS_SQL = (f"""
         SELECT c.client_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month, count(*) AS payments,
                {_sum0('p.payed_capital')} AS amount, count(DISTINCT p.case_id) AS cases
         FROM payments p JOIN cases c ON c.case_id = p.case_id WHERE p.payment_date IS NOT NULL
-        GROUP BY c.client_id, date_trunc('month', p.payment_date)"""
-    q["clients_without_rates"] = f"""
+        GROUP BY c.client_id, date_trunc('month', p.payment_date)""")
+
+CLIENTS_WITHOUT_RATES_SQL = (f"""
         SELECT client_id, count(*) AS cases FROM cases c
         WHERE NOT EXISTS (SELECT 1 FROM rate_bands b WHERE b.client_id = c.client_id
                           AND {AS_OF} BETWEEN b.date_from AND b.date_to)
-        GROUP BY client_id"""
-    q["load_sources"] = " UNION ALL ".join(
+        GROUP BY client_id""")
+
+LOAD_SOURCES_SQL = (" UNION ALL ".join(
         f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
         for t in ("cases", "invoices", "case_attributes", "debtors", "persons", "payments", "promises",
-                  "rate_bands"))
-    q["debtor_exposure"] = f"""
+                  "rate_bands")))
+
+DEBTOR_EXPOSURE_SQL = (f"""
         WITH owners AS (
           SELECT c.case_id, c.client_id,
                  replace(replace(replace(replace(p.persons_born_number, '.', ''), '-', ''), '/', ''), ' ', '') AS tax_id
@@ -376,11 +418,71 @@ def _table_queries() -> dict[str, str]:
         SELECT o.tax_id, count(DISTINCT o.client_id) AS clients, count(DISTINCT o.case_id) AS cases,
                count(DISTINCT i.invoice_id) AS invoices, {_sum0('i.actual_capital')} AS open_capital
         FROM owners o LEFT JOIN inv i ON i.case_id = o.case_id
-        WHERE o.tax_id IS NOT NULL AND o.tax_id <> '' GROUP BY o.tax_id"""
-    q["description_parse_audit"] = f"""
+        WHERE o.tax_id IS NOT NULL AND o.tax_id <> '' GROUP BY o.tax_id""")
+
+DESCRIPTION_PARSE_AUDIT_SQL = (f"""
         SELECT k.client_id, count(*) AS invoices,
                count(*) FILTER (WHERE {_code('t.description')} <> '') AS with_code,
                count({_read_dmy('t.c')}) AS with_competence, count({_read_dmy('t.v')}) AS with_due,
                count({_repaired('t.v', 't.c')}) AS with_repaired, count({_dpd('t.description')}) AS with_dpd
-        FROM {texts} JOIN cases k ON k.case_id = t.case_id GROUP BY k.client_id"""
-    return q
+        FROM {_DATE_TEXTS} JOIN cases k ON k.case_id = t.case_id GROUP BY k.client_id""")
+
+
+def reference_queries() -> dict[str, str]:
+    """Query name to reference SQL, from this module's ``<NAME>_SQL`` constants."""
+    return {name: globals()[name.upper() + "_SQL"] for name in _QUERY_NAMES}
+
+
+_QUERY_NAMES = (
+    "client_cases",
+    "parsed_invoices",
+    "dated_invoices",
+    "deduped_invoices",
+    "aged_invoices",
+    "case_debtors",
+    "promise_summary",
+    "active_rate_bands",
+    "month_payments",
+    "daily_paid_total",
+    "matched_payments",
+    "commission_fact",
+    "payment_ranks",
+    "paid_invoice_ranks",
+    "summary_report",
+    "run_totals",
+    "paid_by_band",
+    "portfolio_ageing",
+    "case_balances",
+    "unmatched_payments",
+    "unmatched_paid_invoices",
+    "case_reconciliation",
+    "commission_by_document_type",
+    "commission_by_statute",
+    "commission_by_import_file",
+    "daily_collections",
+    "top_commission_cases",
+    "promise_follow_up",
+    "band_rate_mismatches",
+    "dpd_rate_lookup",
+    "dedup_losers",
+    "broken_debtor_links",
+    "missed_late_payments",
+    "title_codes",
+    "description_date_texts",
+    "description_dpd",
+    "case_live_dpd",
+    "due_date_repair",
+    "ageing_bands",
+    "tax_id_types",
+    "invoice_payment_status",
+    "capital_anomalies",
+    "attribute_conflicts",
+    "orphan_payments",
+    "promise_client_mismatch",
+    "repeated_payment_ids",
+    "monthly_collections",
+    "clients_without_rates",
+    "load_sources",
+    "debtor_exposure",
+    "description_parse_audit",
+)
