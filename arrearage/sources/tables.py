@@ -51,19 +51,36 @@ def declare(df: DataFrame, name: str) -> DataFrame:
         raise SourceSchemaError(f"{name}: a stored type cannot become its declared type ({err})") from err
 
 
+# Inputs smaller than this are cheaper to parse in one task than to spread.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def _input_bytes(df: DataFrame) -> int:
+    spark = df.sparkSession
+    total = 0
+    for path in df.inputFiles():
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        total += fs.getFileStatus(jpath).getLen()
+    return total
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a batch scan over all cores when it has fewer splits than cores.
 
     A source stored as one large row group is read by a single task, which then also
     runs every per-row expression before the first shuffle.  Large sources have far
-    more splits than cores and are left untouched, so the extra shuffle only ever
-    happens on small inputs.
+    more splits than cores and are left untouched, and inputs of a few megabytes are
+    not worth a shuffle, so the extra shuffle only happens for mid-sized inputs held
+    in few row groups.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if remembered("splits", df, lambda frame: frame.rdd.getNumPartitions()) >= cores:
         return df
+    if remembered("bytes", df, _input_bytes) < SPREAD_MIN_BYTES:
+        return df
     return df.repartition(cores)
 
 
