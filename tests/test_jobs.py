@@ -172,12 +172,14 @@ def test_quantiles_have_the_right_rank(spark, odd):
 
 
 def test_missing_column_fails(spark, scratch):
+    # A made-up cases file lacking most columns.
     spark.createDataFrame([(1, 2)], "case_id bigint, client_id int").write.parquet(f"{scratch}/cases.parquet")
     with pytest.raises(SourceSchemaError):
         read_source(spark, scratch, "cases")
 
 
 def test_uncastable_values_fail(spark, scratch):
+    # Made-up cases stored with text ids, one of them not a number.
     spark.createDataFrame([("7", 516, "r", None, 1, "12"), ("x", 516, "r", None, 1, None)],
                           "case_id string, client_id int, ref_number string, client_ref_number string, "
                           "case_statute_id int, debtor_id string").write.parquet(f"{scratch}/cases.parquet")
@@ -189,6 +191,7 @@ def test_uncastable_values_fail(spark, scratch):
 
 
 def test_unconvertible_types_fail_at_once(spark, scratch):
+    # A made-up persons file whose id is stored as an array.
     spark.range(1).selectExpr("array(id) AS persons_id", "'1' AS persons_born_number") \
         .write.parquet(f"{scratch}/persons.parquet")
     with pytest.raises(SourceSchemaError):
