@@ -36,8 +36,14 @@ def dataset_tag(*parts: object) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
+# Bumped whenever a stored table's columns or rules change, so that a job never
+# reads a table another version of the library stored.
+STORAGE_LAYOUT = 1
+
+
 def job_folder(spark: SparkSession, job: str, *parts: object) -> str:
-    return f"{storage_root(spark)}/arrearage/{job}/{dataset_tag(*parts)}"
+    """Folder of one job's stored tables for a given input and parameters."""
+    return f"{storage_root(spark)}/arrearage/{job}/{dataset_tag(STORAGE_LAYOUT, *parts)}"
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
