@@ -73,9 +73,12 @@ def parsed_invoices(src: Sources, cfg: RunConfig, cases: DataFrame | None = None
     """
     cases = with_client(cases if cases is not None else client_cases(src, cfg), cfg)
     cases = cases.select("case_id", "ref_number", "client_ref_number", "client_id")
-    rows = described_invoices(src.invoices, cfg).join(cases, "case_id")
-    return attach_attribute(rows, src.case_attributes, "case_id", "case_attribute_type_id",
-                            cfg.live_dpd_attribute, "case_attribute_value", "live_dpd", safe_int)
+    # The attribute goes onto the case table first, so the invoices - where one case
+    # may hold a large share of the rows - pass through a single join, the shape in
+    # which adaptive execution splits a skewed partition.
+    case_rows = attach_attribute(cases, src.case_attributes, "case_id", "case_attribute_type_id",
+                                 cfg.live_dpd_attribute, "case_attribute_value", "live_dpd", safe_int)
+    return described_invoices(src.invoices, cfg).join(case_rows, "case_id")
 
 
 def with_dates(parsed: DataFrame) -> DataFrame:
