@@ -127,7 +127,7 @@ def test_prorate(spark, amount, part, total, expected):
     assert got == (None if expected is None else Decimal(expected))
 
 
-def test_prorate_matches_fractions():
+def test_prorate_matches_fractions(spark):
     from fractions import Fraction
 
     from hypothesis import given, settings
@@ -150,9 +150,6 @@ def test_prorate_matches_fractions():
         cases.append((a, p, t))
 
     collect()
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
     df = spark.createDataFrame([(Decimal(a) / 100, Decimal(p) / 100, Decimal(t) / 100) for a, p, t in cases],
                                "a decimal(18,2), p decimal(18,2), t decimal(18,2)")
     got = [r[0] for r in df.select(prorate("a", "p", "t")).collect()]
