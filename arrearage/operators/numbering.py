@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrearage.operators.probes import remembered
 from arrearage.sources.storage import storage_root
 
 # Largest group numbered inside a single task.
@@ -24,11 +23,7 @@ MAX_GROUP_ROWS = 2_000_000
 
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     """Row count of the largest group; partial counts are combined before the shuffle."""
-    def measure(frame: DataFrame) -> int:
-        top = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-        return int(top or 0)
-
-    return remembered("largest_group:" + ",".join(keys), df, measure)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
 
 
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str,

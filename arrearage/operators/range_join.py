@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrearage.operators.probes import remembered
-
 # Interval tables up to this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 10_000
 
-# Buckets per widest interval on the partitioned path.
-BUCKETS_PER_SPAN = 16
+# Values per bucket on the partitioned path.  Narrow, so that values spread over many
+# buckets however wide the widest interval is.
+BUCKET_WIDTH = 64
 
 
 def range_join(df: DataFrame, intervals: DataFrame, value: str, low: str, high: str,
@@ -29,7 +27,7 @@ def range_join(df: DataFrame, intervals: DataFrame, value: str, low: str, high:
     """
     keys = list(keys)
     limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    size = remembered("rows", intervals, lambda frame: frame.count())
+    size = intervals.count()
     cond = F.col(value).between(F.col(low), F.col(high))
     if size <= limit:
         on = cond
@@ -47,13 +45,11 @@ def range_join(df: DataFrame, intervals: DataFrame, value: str, low: str, high:
 def _bucketed(df: DataFrame, intervals: DataFrame, value: str, low: str, high: str,
               keys: list[str]) -> DataFrame:
     valid = intervals.where(F.col(low) <= F.col(high))
-    widest = valid.agg(F.max(F.col(high).cast("long") - F.col(low) + 1)).first()[0] or 1
-    width = max(1, math.ceil(widest / BUCKETS_PER_SPAN))
     right = (valid.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                           *[c for c in intervals.columns if c not in keys],
-                          F.explode(F.sequence(F.floor(F.col(low) / width),
-                                               F.floor(F.col(high) / width))).alias("_bucket")))
-    left = df.withColumn("_bucket", F.floor(F.col(value) / width))
+                          F.explode(F.sequence(F.floor(F.col(low) / BUCKET_WIDTH),
+                                               F.floor(F.col(high) / BUCKET_WIDTH))).alias("_bucket")))
+    left = df.withColumn("_bucket", F.floor(F.col(value) / BUCKET_WIDTH))
     on = (left["_bucket"] == right["_bucket"]) & F.col(value).between(right[low], right[high])
     for k in keys:
         on = on & (left[k] == right[f"_r_{k}"])

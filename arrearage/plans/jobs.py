@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from arrearage.config import RunConfig
 from arrearage.plans import reports, stages
-from arrearage.schemas import MONEY, output
-from arrearage.sources.storage import exists, materialize
+from arrearage.schemas import MONEY, OUTPUTS, output, struct_of
+from arrearage.sources.storage import exists, materialize, read_stored
 from arrearage.sources.tables import Sources
 
 BUILD_STAGES = (
@@ -79,16 +79,18 @@ def month_backfill(spark: SparkSession, src: Sources, cfg: RunConfig, dates: Seq
                    folder: str) -> DataFrame:
     """Rerun the fact for several run dates and store each in its load-date partition.
 
-    All months are written by one job with dynamic partition overwrite, so only the
-    rerun months' partitions are replaced and other months stay as they were.  Returns
-    the run totals per requested run date, reading the stored partitions back.
+    Each month replaces its own partition, also with no rows, and other months stay as
+    they were.  The invoice totals don't depend on the run date, so they are stored once
+    for all months.  Returns the run totals per requested run date, reading the stored
+    partitions back.
     """
     dates = list(dict.fromkeys(dates))
-    facts = [output(stages.commission_rows(src, cfg.with_as_of(d)), "commission_fact") for d in dates]
-    union = facts[0]
-    for f in facts[1:]:
-        union = union.unionByName(f)
-    stored = materialize(union, folder, partition_by=["data_carga"], dynamic=True)
+    totals = materialize(stages.invoice_totals(stages.deduped_invoices(src, cfg)), f"{folder}/_invoice_totals")
+    for d in dates:
+        run = cfg.with_as_of(d)
+        fact = output(stages.commission_rows(src, run, {"aged_invoices": stages.age(totals, run)}), "commission_fact")
+        fact.drop("data_carga").write.mode("overwrite").parquet(f"{folder}/data_carga={d}")
+    stored = read_stored(spark, folder, struct_of(OUTPUTS["commission_fact"]))
     wanted = stored.where(F.col("data_carga").isin(dates)).groupBy("data_carga").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.coalesce(F.sum("valor_comissao"), F.lit(0)).cast(MONEY).alias("total_commission"))

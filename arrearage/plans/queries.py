@@ -9,7 +9,6 @@ tables, report outputs, streams) keep them under the session's shared storage ro
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +19,9 @@ from arrearage.functions import (ageing_band, document_type, labelled_field, pay
                                  title_code, written_dpd)
 from arrearage.functions.dates import age_days
 from arrearage.plans import analytics, audits, jobs, reports, stages
-from arrearage.schemas import conform, output
-from arrearage.sources.storage import job_folder
-from arrearage.sources.tables import load_counts, read_source, read_sources
+from arrearage.schemas import SOURCE_NAMES, conform, output
+from arrearage.sources.storage import file_version, is_folder, job_folder, read_stored
+from arrearage.sources.tables import load_counts, read_source, read_sources, source_path
 from arrearage import streaming
 
 
@@ -396,18 +395,20 @@ def invoice_quarantine(spark: SparkSession, sf_dir: str, out: str | None = None)
     returned from the stored table.
     """
     src = read_sources(spark, sf_dir)
-    out = out or job_folder(spark, "invoice_quarantine", os.path.abspath(sf_dir))
+    out = out or job_folder(spark, "invoice_quarantine", sf_dir)
     classified = audits.classify_invoices(src).withColumn(
         "outcome", F.when(F.col("reasons") == "", "validated").otherwise("quarantine"))
     classified.write.mode("overwrite").partitionBy("outcome").parquet(out)
-    stored = spark.read.parquet(f"{out}/outcome=quarantine")
-    return conform(stored, "invoice_id bigint, case_id bigint, reasons string")
+    columns = "invoice_id bigint, case_id bigint, reasons string"
+    return conform(read_stored(spark, out, f"{columns}, outcome string").where("outcome = 'quarantine'"), columns)
 
 
 # --- whole runs ----------------------------------------------------------------------------
 
 def _build_folder(spark: SparkSession, sf_dir: str, client_id: int, as_of: dt.date) -> str:
-    return job_folder(spark, "commission_build", os.path.abspath(sf_dir), client_id, as_of)
+    """The build's folder, another one whenever a source has changed."""
+    versions = [file_version(spark, source_path(sf_dir, name)) for name in SOURCE_NAMES]
+    return job_folder(spark, "commission_build", sf_dir, client_id, as_of, versions)
 
 
 def commission_build(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
@@ -422,14 +423,14 @@ def commission_export(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT
                       as_of: dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     src = read_sources(spark, sf_dir)
     build = _build_folder(spark, sf_dir, client_id, as_of)
-    out = out or job_folder(spark, "commission_export", os.path.abspath(sf_dir), client_id, as_of)
+    out = out or job_folder(spark, "commission_export", sf_dir, client_id, as_of)
     return output(jobs.commission_export(spark, src, _cfg(client_id, as_of), build, out), "run_totals")
 
 
 def month_backfill(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
                    dates: Sequence[dt.date] = DEFAULT_MONTH_ENDS, out: str | None = None) -> DataFrame:
     src = read_sources(spark, sf_dir)
-    out = out or job_folder(spark, "month_backfill", os.path.abspath(sf_dir), client_id)
+    out = out or job_folder(spark, "month_backfill", sf_dir, client_id)
     rows = jobs.month_backfill(spark, src, _cfg(client_id, DEFAULT_AS_OF), dates, out)
     return conform(rows, "as_of date, month string, fact_rows bigint, total_commission decimal(18,2)")
 
@@ -441,30 +442,39 @@ def all_clients_commission(spark: SparkSession, sf_dir: str, as_of: dt.date = DE
 
 # --- streams -------------------------------------------------------------------------------
 
-def _stream_folder(spark: SparkSession, job: str, landing: str, *params: object) -> str:
-    return job_folder(spark, job, os.path.abspath(landing), *params)
+def _landing(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str, tuple]:
+    """Where a source's files arrive, their names, and a version for a single file.
+
+    A table kept as a folder grows by new files.  A single file can only be written anew,
+    and then its stream begins again.
+    """
+    path = source_path(sf_dir, name)
+    if is_folder(spark, path):
+        return path, "*.parquet", ()
+    return sf_dir, f"{name}.parquet", file_version(spark, path)
 
 
 def month_payments_stream(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
                           as_of: dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     cases = read_source(spark, sf_dir, "cases")
-    out = out or _stream_folder(spark, "month_payments_stream", sf_dir, client_id, as_of)
-    rows = streaming.month_payments_stream(spark, cases, sf_dir, out, _cfg(client_id, as_of),
-                                           pattern="payments.parquet")
+    folder, names, version = _landing(spark, sf_dir, "payments")
+    out = out or job_folder(spark, "month_payments_stream", sf_dir, client_id, as_of, *version)
+    rows = streaming.month_payments_stream(spark, cases, folder, out, _cfg(client_id, as_of), names)
     return output(rows, "month_payments")
 
 
 def daily_collections_stream(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
                              as_of: dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     cases = read_source(spark, sf_dir, "cases")
-    out = out or _stream_folder(spark, "daily_collections_stream", sf_dir, client_id, as_of)
-    rows = streaming.daily_collections_stream(spark, cases, sf_dir, out, _cfg(client_id, as_of),
-                                              pattern="payments.parquet")
+    folder, names, version = _landing(spark, sf_dir, "payments")
+    out = out or job_folder(spark, "daily_collections_stream", sf_dir, client_id, as_of, *version)
+    rows = streaming.daily_collections_stream(spark, cases, folder, out, _cfg(client_id, as_of), names)
     return conform(rows, "payment_date date, payments bigint, amount decimal(18,2), cases bigint")
 
 
 def invoice_parse_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    out = out or _stream_folder(spark, "invoice_parse_stream", sf_dir)
-    rows = streaming.invoice_parse_stream(spark, sf_dir, out, pattern="invoices.parquet")
+    folder, names, version = _landing(spark, sf_dir, "invoices")
+    out = out or job_folder(spark, "invoice_parse_stream", sf_dir, *version)
+    rows = streaming.invoice_parse_stream(spark, folder, out, names)
     return conform(rows, "invoice_id bigint, codigo_titulo string, competencia_raw string, "
                          "vencimento_raw string, data_vencimento date, dpd_invoice int")

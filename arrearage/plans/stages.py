@@ -23,11 +23,14 @@ from arrearage.functions.dates import age_days, days_past_due, to_day
 from arrearage.operators import (attach_attribute, dedup_with_passthrough, positional_match,
                                  range_join)
 from arrearage.schemas import MONEY
-from arrearage.sources.tables import Sources, spread
+from arrearage.sources.tables import Sources
 
 PAYMENT_COLUMNS = ["case_id", "payment_id", "payment_date", "payed_capital", "payment_insert_date",
                    "payment_insert_time", "pay_insert_filename", "payment_insert_user"]
 
+# Case ids of one client up to this many are sent to every task, 8 bytes each.
+MAX_LISTED_CASES = 1_000_000
+
 INVOICE_GROUP = ["case_id", "ref_number", "client_ref_number", "invoice_id", "invoice_number"]
 
 
@@ -47,7 +50,7 @@ def described_invoices(invoices: DataFrame, cfg: RunConfig) -> DataFrame:
     never shuffled.
     """
     text = F.col("description")
-    return spread(invoices).select(
+    return invoices.select(
         "invoice_id", "case_id", "invoice_number",
         to_day("update_date").alias("update_date"),
         F.col("original_capital").alias("invoice_original_capital"),
@@ -69,16 +72,20 @@ def with_client(df: DataFrame, cfg: RunConfig) -> DataFrame:
 def parsed_invoices(src: Sources, cfg: RunConfig, cases: DataFrame | None = None) -> DataFrame:
     """Client invoices with parsed description fields and the case's live DPD.
 
-    A case with k live-DPD attributes yields k rows per invoice.
+    A case with k live-DPD attributes yields k rows per invoice.  Where the client's case
+    ids are few enough to broadcast, other clients' invoices are dropped before parsing.
     """
     cases = with_client(cases if cases is not None else client_cases(src, cfg), cfg)
     cases = cases.select("case_id", "ref_number", "client_ref_number", "client_id")
+    invoices = src.invoices
+    if cfg.client_id is not None and cases.limit(MAX_LISTED_CASES + 1).count() <= MAX_LISTED_CASES:
+        invoices = invoices.join(F.broadcast(cases.select("case_id")), "case_id", "left_semi")
     # The attribute goes onto the case table first, so the invoices - where one case
     # may hold a large share of the rows - pass through a single join, the shape in
     # which adaptive execution splits a skewed partition.
     case_rows = attach_attribute(cases, src.case_attributes, "case_id", "case_attribute_type_id",
                                  cfg.live_dpd_attribute, "case_attribute_value", "live_dpd", safe_int)
-    return described_invoices(src.invoices, cfg).join(case_rows, "case_id")
+    return described_invoices(invoices, cfg).join(case_rows, "case_id")
 
 
 def with_dates(parsed: DataFrame) -> DataFrame:

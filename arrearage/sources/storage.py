@@ -8,15 +8,12 @@ not be visible to every executor.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-
-_MARKERS = "_published"
-
+from pyspark.sql.types import StructType
 
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, read from the session."""
@@ -46,20 +43,13 @@ def job_folder(spark: SparkSession, job: str, *parts: object) -> str:
     return f"{storage_root(spark)}/arrearage/{job}/{dataset_tag(STORAGE_LAYOUT, *parts)}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                dynamic: bool = False) -> DataFrame:
+def materialize(df: DataFrame, path: str) -> DataFrame:
     """Store a stage as Parquet, fully replacing it, and return the stored table.
 
     Later stages read the stored copy, which cuts lineage: a lost executor then
-    recomputes from the table, not from the sources.  With ``dynamic`` only the
-    partitions present in ``df`` are replaced.
+    recomputes from the table, not from the sources.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -69,55 +59,47 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _new_version() -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+def file_version(spark: SparkSession, path: str) -> tuple:
+    """What changes when a stored file or table folder is written anew; nothing if absent."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return ()
+    content = fs.getContentSummary(jpath)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(jpath).getModificationTime()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stored table by its declared schema; empty when nothing has been stored yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def publish(df: DataFrame, folder: str, fmt: str = "csv", options: dict[str, str] | None = None,
-            single_file: bool = False) -> str:
-    """Write ``df`` as a new version of the output at ``folder`` and make it current.
-
-    The rows go to a fresh ``v=...`` sub-folder.  Only after that write succeeds is an
-    empty marker ``_published/<version>`` created; readers take the newest marked
-    version.  A failed run therefore never leaves a partly written output in place of
-    a complete one, nothing is overwritten in place, and earlier versions stay
-    readable until someone prunes them.  Returns the version folder.
+            single_file: bool = False) -> None:
+    """Write ``df`` as the output at ``folder``, in place of an earlier one.
+
+    The rows are written beside it first and take its name once they are complete, so a
+    failed run leaves the earlier output as it was.  That one is kept beside the new one,
+    under a name that begins with ``_replaced``.
     """
-    spark = df.sparkSession
-    version = _new_version()
-    target = f"{folder}/v={version}"
+    run = uuid.uuid4().hex
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    fresh = f"{parent}/_writing-{name}-{run}"
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("errorifexists").format(fmt)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save(target)
-    fs, marker = _hadoop_fs(spark, f"{folder}/{_MARKERS}/{version}")
-    fs.create(marker, False).close()
-    return target
-
-
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """Folder of the newest published version, or ``None``."""
-    fs, markers = _hadoop_fs(spark, f"{folder}/{_MARKERS}")
-    if not fs.exists(markers):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(markers)]
-    return f"{folder}/v={max(names)}" if names else None
-
-
-def read_published(spark: SparkSession, folder: str, fmt: str = "csv",
-                   options: dict[str, str] | None = None, schema: str | None = None) -> DataFrame:
-    """The current version of an output written by ``publish``."""
-    path = current_version(spark, folder)
-    if path is None:
-        raise FileNotFoundError(f"nothing published at {folder}")
-    reader = spark.read.format(fmt)
-    if schema:
-        reader = reader.schema(schema)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load(path)
+    out.write.format(fmt).options(**(options or {})).save(fresh)
+    fs, target = _hadoop_fs(df.sparkSession, folder)
+    moves = [(_hadoop_fs(df.sparkSession, fresh)[1], target)]
+    if fs.exists(target):
+        moves.insert(0, (target, _hadoop_fs(df.sparkSession, f"{parent}/_replaced-{name}-{run}")[1]))
+    for source, to in moves:
+        if not fs.rename(source, to):
+            raise OSError(f"cannot rename {source} to {to}")
 
 
 def local_path(path: str) -> str:

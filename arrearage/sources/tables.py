@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from arrearage.operators.probes import remembered
-
 from arrearage.schemas import SOURCE_NAMES, SOURCES, columns_of
 
 
@@ -51,68 +49,9 @@ def declare(df: DataFrame, name: str) -> DataFrame:
         raise SourceSchemaError(f"{name}: a stored type cannot become its declared type ({err})") from err
 
 
-# Inputs smaller than this are cheaper to parse in one task than to spread.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def _input_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    total = 0
-    for path in df.inputFiles():
-        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        total += fs.getFileStatus(jpath).getLen()
-    return total
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan over all cores when it has fewer splits than cores.
-
-    A source stored as one large row group is read by a single task, which then also
-    runs every per-row expression before the first shuffle.  Large sources have far
-    more splits than cores and are left untouched, and inputs of a few megabytes are
-    not worth a shuffle, so the extra shuffle only happens for mid-sized inputs held
-    in few row groups.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if remembered("splits", df, lambda frame: frame.rdd.getNumPartitions()) >= cores:
-        return df
-    if remembered("bytes", df, _input_bytes) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
-
-
-_OPENED: dict[tuple, DataFrame] = {}
-
-
-def _file_version(spark: SparkSession, path: str) -> tuple | None:
-    try:
-        jvm = spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        st = fs.getFileStatus(jpath)
-        return (st.getLen(), st.getModificationTime(), st.isDirectory())
-    except Exception:
-        return None
-
-
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One source from ``{root}/{name}.parquet``, conformed to its declared schema.
-
-    The declared relation is remembered per session, path and file version (size and
-    modification time), like a catalog lookup: reopening an unchanged source costs one
-    file status call, and a rewritten source is opened afresh.
-    """
-    path = source_path(root, name)
-    version = _file_version(spark, path)
-    if version is None:
-        return declare(spark.read.parquet(path), name)
-    key = (spark.sparkContext.applicationId, id(spark), path, name, version)
-    if key not in _OPENED:
-        _OPENED[key] = declare(spark.read.parquet(path), name)
-    return _OPENED[key]
+    """One source from ``{root}/{name}.parquet``, conformed to its declared schema."""
+    return declare(spark.read.parquet(source_path(root, name)), name)
 
 
 class Sources:
@@ -150,10 +89,14 @@ def read_sources(spark: SparkSession, root: str) -> Sources:
 def load_counts(sources: Sources) -> DataFrame:
     """``(table_name, row_count)`` for every source, in one job.
 
+    A row counts once all its declared columns could be read: the hash needs them all, so
+    a value that can't take its declared type fails the job.
+
     Each count is a partial aggregate per scan task, so no rows move between
     executors; the eight one-row results are unioned.
     """
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+    rows = F.when(F.min(F.xxhash64("*")).isNull(), 0).otherwise(F.count(F.lit(1))).cast("bigint")
+    parts = [df.agg(rows.alias("row_count"))
                .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in sources.items()]
     out = parts[0]

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from arrearage.config import RunConfig
 from arrearage.functions import (labelled_field, repair_due_date, title_code, written_dpd)
 from arrearage.functions.dates import in_month
 from arrearage.schemas import MONEY, SOURCES, struct_of
 from arrearage.plans.stages import PAYMENT_COLUMNS
+from arrearage.sources.storage import read_stored
 
 
 def landing_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
@@ -52,7 +54,7 @@ def month_payments_stream(spark: SparkSession, cases: DataFrame, landing: str, o
                  .option("checkpointLocation", f"{out}/_checkpoint")
                  .trigger(availableNow=True).start(f"{out}/table"))
     run_once(query)
-    return spark.read.parquet(f"{out}/table")
+    return read_stored(spark, f"{out}/table", kept.schema)
 
 
 def daily_collections_stream(spark: SparkSession, cases: DataFrame, landing: str, out: str,
@@ -60,10 +62,10 @@ def daily_collections_stream(spark: SparkSession, cases: DataFrame, landing: str
                              files_per_batch: int | None = None) -> DataFrame:
     """Keep per-day collection totals of the run month current as payments arrive.
 
-    Each micro-batch is reduced to partial totals per (day, case) and stored under its
+    Each micro-batch is reduced to partial totals per (day, case) and stored by day and
     batch id, replacing any earlier attempt of the same batch, so a restarted batch is
-    never counted twice.  The per-day table is then rebuilt for the days the batch
-    touched only.  Distinct cases stay exact because partials keep the case.
+    never counted twice.  The per-day table is then rebuilt from the partials of the days
+    that the batch touched.  Distinct cases stay exact because partials keep the case.
     """
     client = cases if cfg.client_id is None else cases.where(F.col("client_id") == cfg.client_id)
     stream = landing_stream(spark, landing, "payments", pattern, files_per_batch)
@@ -74,11 +76,15 @@ def daily_collections_stream(spark: SparkSession, cases: DataFrame, landing: str
     def merge(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("payment_date", "case_id").agg(
             F.count(F.lit(1)).alias("payments"), F.sum("payed_capital").alias("amount"))
-        partial.write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}")
-        days = [r[0] for r in partial.select("payment_date").distinct().collect()]
+        (partial.withColumns({"day": F.col("payment_date"), "batch_id": F.lit(batch_id)})
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "batch_id").parquet(partials_path))
+        stored = read_stored(batch.sparkSession, partials_path, StructType(
+            [*partial.schema, StructField("day", DateType()), StructField("batch_id", LongType())]))
+        days = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
         if not days:
             return
-        stored = batch.sparkSession.read.parquet(partials_path).where(F.col("payment_date").isin(days))
+        stored = stored.where(F.col("day").isin(days))
         totals = stored.groupBy("payment_date").agg(
             F.sum("payments").cast("bigint").alias("payments"),
             F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("amount"),
@@ -91,7 +97,7 @@ def daily_collections_stream(spark: SparkSession, cases: DataFrame, landing: str
                  .option("checkpointLocation", f"{out}/_checkpoint")
                  .trigger(availableNow=True).start())
     run_once(query)
-    return spark.read.parquet(totals_path).select("payment_date", "payments", "amount", "cases")
+    return read_stored(spark, totals_path, f"payment_date date, payments bigint, amount {MONEY}, cases bigint")
 
 
 def parse_descriptions(invoices: DataFrame) -> DataFrame:
@@ -108,8 +114,9 @@ def invoice_parse_stream(spark: SparkSession, landing: str, out: str, pattern: s
                          files_per_batch: int | None = None) -> DataFrame:
     """Append the parsed fields of every arriving invoice row to the table at ``out``."""
     stream = landing_stream(spark, landing, "invoices", pattern, files_per_batch)
-    query = (parse_descriptions(stream).writeStream.format("parquet").outputMode("append")
+    parsed = parse_descriptions(stream)
+    query = (parsed.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start(f"{out}/table"))
     run_once(query)
-    return spark.read.parquet(f"{out}/table")
+    return read_stored(spark, f"{out}/table", parsed.schema)

@@ -145,9 +145,10 @@ def test_prorate_matches_fractions(spark):
     cases = []
 
     @settings(max_examples=40, deadline=None)
-    @given(cents, cents, st.integers(min_value=1, max_value=10**9))
-    def collect(a, p, t):
-        cases.append((a, p, t))
+    @given(cents, st.integers(min_value=1, max_value=10**9), st.data())
+    def collect(a, t, data):
+        # An invoice's paid amount is part of its day's total.
+        cases.append((a, data.draw(st.integers(min_value=0, max_value=t)), t))
 
     collect()
     df = spark.createDataFrame([(Decimal(a) / 100, Decimal(p) / 100, Decimal(t) / 100) for a, p, t in cases],

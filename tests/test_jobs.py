@@ -15,7 +15,6 @@ from arrearage.config import DEFAULT_MONTH_ENDS
 from arrearage.plans import queries as q
 from arrearage.plans import reports
 from arrearage.schemas import OUTPUTS, columns_of
-from arrearage.sources.storage import current_version, read_published
 from arrearage.sources.tables import SourceSchemaError, read_source
 from tests.conftest import data_dir
 
@@ -63,9 +62,9 @@ def test_export_writes_both_outputs_and_replaces_them(spark, small, scratch):
     totals = q.commission_export(spark, small, out=scratch).first()
     expected = q.run_totals(spark, small).first()
     assert tuple(totals) == tuple(expected)
-    first_detail = current_version(spark, f"{scratch}/detail")
-    detail = read_published(spark, f"{scratch}/detail", options={"header": "true"})
-    summary = read_published(spark, f"{scratch}/summary", options={"header": "true"})
+    detail = spark.read.option("header", "true").csv(f"{scratch}/detail")
+    summary = spark.read.option("header", "true").csv(f"{scratch}/summary")
+    written = summary.count()
     assert detail.count() == expected.fact_rows
     assert summary.columns == ["FASE", "QTD INVOICES", "VALOR PAGO TOTAL (R$)", "TAXA COMISSÃO",
                                "VALOR COMISSÃO (R$)"]
@@ -73,8 +72,8 @@ def test_export_writes_both_outputs_and_replaces_them(spark, small, scratch):
     assert rows[-1]["FASE"] == "TOTAL" and rows[-1]["TAXA COMISSÃO"] is None
     assert Decimal(rows[-1]["VALOR COMISSÃO (R$)"]) == expected.total_commission
     q.commission_export(spark, small, out=scratch)
-    assert current_version(spark, f"{scratch}/detail") != first_detail
-    assert read_published(spark, f"{scratch}/detail", options={"header": "true"}).count() == expected.fact_rows
+    assert spark.read.option("header", "true").csv(f"{scratch}/detail").count() == expected.fact_rows
+    assert spark.read.option("header", "true").csv(f"{scratch}/summary").count() == written
 
 
 def test_backfill_months_are_independent(spark, odd, scratch):

@@ -45,11 +45,8 @@ def test_month_filter_reaches_the_scan(spark, folder):
 
 def test_description_is_not_shuffled(spark, folder):
     text = plan_text(q.aged_invoices(spark, folder))
-    blocks = text.split("\n\n")
-    # Join and aggregation shuffles carry parsed fields only; the round-robin spread
-    # of a few-split scan is the one exchange allowed to move the text.
-    keyed = [b for b in blocks if ") Exchange" in b.split("\n")[0] and "hashpartitioning" in b]
-    assert keyed and all("description" not in b for b in keyed)
+    exchanges = [b for b in text.split("\n\n") if ") Exchange" in b.split("\n")[0]]
+    assert exchanges and all("description#" not in b for b in exchanges)
 
 
 def test_hot_case_numbering_gives_the_same_match(spark, monkeypatch):
