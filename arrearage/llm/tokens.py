@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 KEPT_WORDS = 500_000
 
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9\s]+")
+# Up to U+00FF a text is its own normal form, and these are the tokenizer's letters,
+# numbers and other characters.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
 
 
 class WordTokenizer(dict):
@@ -20,32 +22,39 @@ class WordTokenizer(dict):
     integers; it holds ``KEPT_WORDS`` at most and then starts again.
     """
 
-    def __init__(self, path_or_json: str) -> None:
+    def __init__(self, model: str) -> None:
         super().__init__()
-        self.whole = Tokenizer.from_str(path_or_json)
-        self.special = [token.content for token in self.whole.get_added_tokens_decoder().values()]
+        self.whole = Tokenizer.from_str(model)
+        self.special = re.compile("|".join(re.escape(x.content) for x in self.whole.get_added_tokens_decoder().values()) or r"\Z.")
         self.pieces: dict[str, bytes] = {}
+        self.split = self.whole.pre_tokenizer.pre_tokenize_str
+        self.letters = {c: self.split(chr(c))[0][0] for c in range(0xA1, 0x100) if chr(c).isprintable()}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        if any(token in word for token in self.special) and "<" in word:
-            ids = np.array(self.whole.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        elif word.isascii() and word.isprintable():
-            ids = b"".join([self.pieces.get(x) or self._piece(x) for x in _PIECES.findall(word.lower())])
+        if self.special.search(word):
+            ids = array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        elif word.isprintable() and (word.isascii() or max(word) <= "\xff"):
+            found = _PIECES.findall(word.lower())
+            ids = self._piece(found[0]) if len(found) == 1 else b"".join(map(self._piece, found))
         else:
-            split = self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(word))
-            ids = b"".join([self.pieces.get(x) or self._piece(x) for x, _ in split])
+            ids = b"".join([self._tokens(x) for x, _ in self.split(self.whole.normalizer.normalize_str(word))])
         self[word] = ids
         return ids
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.pieces) >= KEPT_WORDS:
-            self.pieces.clear()
-        ids = np.array([token.id for token in self.whole.model.tokenize(piece)], dtype="<u4").tobytes()
-        self.pieces[piece] = ids
+        """Ids of a run of characters of one kind."""
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) >= KEPT_WORDS:
+                self.pieces.clear()
+            ids = self.pieces[piece] = self._tokens(piece if piece.isascii() else piece.translate(self.letters))
         return ids
 
+    def _tokens(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.whole.model.tokenize(piece)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         """The text's ids, four bytes each."""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))

@@ -18,6 +18,7 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 @pytest.mark.parametrize("text", [
     "It's THE  end,\nisn't it? 12345 a_b", "Élan ǅ İstanbul ΣΑΣ naïve café ́x", "tab\tand nbsp\x1cand\x85more\r\n",
+    " ".join(f"a{chr(c)}B1{chr(c)}{chr(c)}" for c in range(1, 0x250)), "ÉCOLE Straße µm² ¼ «x»—y’s",
     "x<|endoftext|>y <|startoftext|>", "", "日本語 \U0001f600\U0001f600 !!??", "\x00\x01 a\x7fb"])
 def test_words_encode_as_the_tokenizer_does(text):
     with open(MODEL, encoding="utf-8") as file:
