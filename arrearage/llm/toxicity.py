@@ -15,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearage.llm.words import PUNCTUATION, Words, blocks, mix, text_bytes
+from arrearage.llm.words import PUNCTUATION, Words, blocks, text_bytes
 
 MOST_TOXIC = 6_000
 MOST_CLEAN = 12_000
 
 # Besides whole words, their beginnings count: endings vary.  In bytes.
 _PREFIXES = (4, 5, 6, 7)
+# Bias of a model that has learned nothing: every sentence is clean.
+NO_EVIDENCE = -30.0
+# Features are numbered by their hash, so that counting them takes bounded memory.
+SLOTS = 1 << 22
 _SENTENCE_ENDS = np.zeros(256, dtype=bool)
 _SENTENCE_ENDS[[ord(c) for c in ".!?\n"]] = True
 
@@ -36,7 +40,7 @@ class Sentences:
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
         self.words = words = Words(data, offsets, PUNCTUATION)
         kinds = [words.hashes, *(words.prefixes(n) + np.uint64(n) for n in _PREFIXES)]
-        self.features = np.stack(kinds, axis=1) if len(words.hashes) else np.empty((0, len(kinds)), np.uint64)
+        self.features = (np.stack(kinds, axis=1) % np.uint64(SLOTS)).astype(np.int64)
         row = np.searchsorted(words.bounds, np.arange(len(words.hashes)), "right") - 1
         ended = np.cumsum(_SENTENCE_ENDS[words.data])[words.starts] if len(words.starts) else words.starts
         opens = np.ones(len(row), dtype=bool)
@@ -71,24 +75,22 @@ def noisy_or(scores: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
 def _telling_features(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray) -> np.ndarray:
     """Features clearly more frequent in toxic documents than in clean ones, or less."""
     data, offsets = text_bytes(texts)
-    parts = []
+    documents, bad = np.zeros(SLOTS, dtype=np.int32), np.zeros(SLOTS, dtype=np.int32)
     for first, last in blocks(offsets):
         part = Sentences(data, offsets[first : last + 1])
         flat = part.features.ravel()
         row = np.repeat(part.rows[part.of_word], part.features.shape[1])
-        once = np.unique(flat ^ mix(row.astype(np.uint64)), return_index=True)[1]
-        names, at = np.unique(flat[once], return_inverse=True)
-        bad = np.bincount(at, toxic[first + row[once]], minlength=len(names))
-        parts.append((names, np.bincount(at, minlength=len(names)), bad))
-    if not parts:
-        return np.empty(0, np.uint64)
-    known, at = np.unique(np.concatenate([x[0] for x in parts]), return_inverse=True)
-    documents, bad = (np.bincount(at, np.concatenate([x[i] for x in parts]), minlength=len(known)) for i in (1, 2))
+        once = np.unique(flat + SLOTS * row, return_index=True)[1]
+        for counts, of in ((documents, once), (bad, once[toxic[first + row[once]] == 1])):
+            slots, found = np.unique(flat[of], return_counts=True)
+            counts[slots] += found
     all_bad, all_clean = toxic.sum(), len(toxic) - toxic.sum()
+    frequent = np.flatnonzero(documents >= 3)
+    documents, bad = documents[frequent], bad[frequent]
     share = documents / len(toxic)
     spread = np.sqrt(share * (1 - share) * (1 / all_bad + 1 / all_clean)) + 1e-12
     difference = bad / all_bad - (documents - bad) / all_clean
-    return known[(np.abs(difference / spread) >= 3) & (documents >= 3)]
+    return frequent[np.abs(difference / spread) >= 3]
 
 
 def fit(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray, rounds: int = 300, rate: float = 0.1,
@@ -98,10 +100,10 @@ def fit(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray, rounds: int = 300,
     Labels of one kind only, or texts without telling words, give a model that calls
     nothing toxic.
     """
-    known = _telling_features(texts, toxic) if 0 < toxic.sum() < len(toxic) else np.empty(0, np.uint64)
+    known = _telling_features(texts, toxic) if 0 < toxic.sum() < len(toxic) else np.empty(0, np.int64)
     values = np.append(np.zeros(len(known)), -6.0)  # the last is the bias
     if not len(known):
-        return ToxicityModel(known, values[:-1], -30.0)
+        return ToxicityModel(known, values[:-1], NO_EVIDENCE)
     data, offsets = text_bytes(texts)
     row_of, of_sentence, of_feature, count = [], [], [], 0
     for first, last in blocks(offsets):
@@ -109,8 +111,8 @@ def fit(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray, rounds: int = 300,
         at = np.minimum(np.searchsorted(known, part.features), len(known) - 1)
         word, kind = np.nonzero(known[at] == part.features)
         row_of.append(part.rows + first)
-        of_sentence.append(part.of_word[word] + count)
-        of_feature.append(at[word, kind])
+        of_sentence.append((part.of_word[word] + count).astype(np.int32))
+        of_feature.append(at[word, kind].astype(np.int32))
         count += len(part.rows)
     rows, sentence, feature = (np.concatenate(x) for x in (row_of, of_sentence, of_feature))
     mean, square = np.zeros_like(values), np.zeros_like(values)
@@ -143,8 +145,18 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
     clean = known.where("toxic = 0").join(F.broadcast(toxic), "labelled", "left_anti").distinct().orderBy(by_hash)
     sample = toxic.unionByName(clean.limit(MOST_CLEAN))
     rows = documents.select(F.col(id_column).alias("labelled"), F.col(text_column).alias("text")).join(
-        F.broadcast(sample), "labelled").select("text", "toxic").toArrow()
-    return fit(rows["text"], rows["toxic"].to_numpy())
+        F.broadcast(sample), "labelled").select("text", "toxic")
+
+    def learn(table: pa.Table) -> pa.Table:
+        model = fit(table["text"], table["toxic"].to_numpy())
+        return pa.table({"feature": np.append(model.features, -1), "weight": np.append(model.weights, model.bias)})
+
+    # The sample is bounded, so one task can hold it; the driver gets the weights only.
+    learned = rows.groupBy(F.lit(0).alias("all")).applyInArrow(learn, "feature long, weight double").toArrow()
+    if not len(learned):
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), NO_EVIDENCE)
+    features, weights = learned["feature"].to_numpy(), learned["weight"].to_numpy()
+    return ToxicityModel(features[:-1], weights[:-1], float(weights[-1]))
 
 
 def _text_scores(model: ToxicityModel, column: pa.Array) -> Iterator[tuple[int, int, Sentences, np.ndarray, np.ndarray]]:
