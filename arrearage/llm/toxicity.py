@@ -105,23 +105,35 @@ def fit(texts: pa.Array | pa.ChunkedArray, toxic: np.ndarray, rounds: int = 300,
     if not len(known):
         return ToxicityModel(known, values[:-1], NO_EVIDENCE)
     data, offsets = text_bytes(texts)
-    row_of, of_sentence, of_feature, count = [], [], [], 0
+    place = np.full(SLOTS, len(known))  # other features share a weight that stays 0
+    place[known] = np.arange(len(known))
+    # A word occurs many times, so its features are added up once per step, not per occurrence.
+    row_of, of_sentence, words, features, count = [], [], [], [], 0
     for first, last in blocks(offsets):
         part = Sentences(data, offsets[first : last + 1])
-        at = np.minimum(np.searchsorted(known, part.features), len(known) - 1)
-        word, kind = np.nonzero(known[at] == part.features)
+        at = place[part.features]
+        telling = np.flatnonzero((at < len(known)).any(axis=1))
+        once, index = np.unique(part.words.hashes[telling], return_index=True)
         row_of.append(part.rows + first)
-        of_sentence.append((part.of_word[word] + count).astype(np.int32))
-        of_feature.append(at[word, kind].astype(np.int32))
+        of_sentence.append(part.of_word[telling] + count)
+        words.append(part.words.hashes[telling])
+        features.append((once, at[telling[index]]))
         count += len(part.rows)
-    rows, sentence, feature = (np.concatenate(x) for x in (row_of, of_sentence, of_feature))
+    rows, sentence = np.concatenate(row_of), np.concatenate(of_sentence)
+    kinds, index = np.unique(np.concatenate([once for once, _ in features]), return_index=True)
+    feature = np.concatenate([of_kind for _, of_kind in features])[index]
+    word = np.searchsorted(kinds, np.concatenate(words))
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):
-        score = _logistic(values[-1] + np.bincount(sentence, values[feature], minlength=count))
+        by_kind = np.append(values[:-1], 0.0)[feature].sum(axis=1)
+        score = _logistic(values[-1] + np.bincount(sentence, by_kind[word], minlength=count))
         document = np.clip(noisy_or(score, rows, len(toxic)), 1e-9, 1)
         # The loss by a sentence's logit: its score times what the document's label says.
         pull = np.where(toxic == 1, (document - 1) / document, 1.0)[rows] * score
-        slope = np.append(np.bincount(feature, pull[sentence], minlength=len(known)), pull.sum()) / len(toxic)
+        by_kind = np.bincount(word, pull[sentence], minlength=len(kinds))
+        slope = np.bincount(feature.ravel(), np.repeat(by_kind, feature.shape[1]), minlength=len(known) + 1)
+        slope[-1] = pull.sum()
+        slope /= len(toxic)
         slope[:-1] += penalty * values[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
