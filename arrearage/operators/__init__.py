@@ -6,12 +6,12 @@ has to fit into one task.
 """
 
 from arrearage.operators.dedup import dedup_losers, dedup_with_passthrough, keep_best
-from arrearage.operators.lookup import attach_attribute
+from arrearage.operators.lookup import attach_attribute, is_short, listed, splittable_join
 from arrearage.operators.matching import positional_match
 from arrearage.operators.numbering import number_within
 from arrearage.operators.range_join import range_join
 
 __all__ = [
-    "attach_attribute", "dedup_losers", "dedup_with_passthrough", "keep_best",
-    "number_within", "positional_match", "range_join",
+    "attach_attribute", "dedup_losers", "dedup_with_passthrough", "is_short",
+    "keep_best", "listed", "number_within", "positional_match", "range_join", "splittable_join",
 ]

@@ -2,7 +2,7 @@
 
 A ``row_number`` window sends each group to one task.  That is the fastest plan
 while every group is small, so it is used when the largest group (counted on the
-input or on a cheaper frame whose group sizes bound it) stays under a limit.
+input, or bounded by the caller) stays under a limit.
 Beyond it, rows are range-partitioned on the group key *and* the sort key, so a
 hot group is spread over many tasks; each task numbers its slice locally and a
 small per-(group, slice) table of counts supplies every slice's offset.
@@ -26,19 +26,21 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
 
 
+def fits_one_task(group_rows: int, max_group_rows: int | None = None) -> bool:
+    return group_rows <= (MAX_GROUP_ROWS if max_group_rows is None else max_group_rows)
+
+
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str,
-                  bound: DataFrame | None = None, max_group_rows: int | None = None) -> DataFrame:
+                  bound: int | None = None, max_group_rows: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... per group of ``keys`` in ``order``.
 
     ``order`` holds sort expressions such as ``F.col("d").asc_nulls_first()``; rows
     that tie on it get consecutive numbers in an arbitrary order, so callers add
-    tie-breakers until only identical rows can tie.  ``bound`` may be any frame with
-    the key columns whose group sizes are at least those of ``df`` (for example the
-    raw source); it makes the size check cheaper.  ``max_group_rows`` defaults to
-    ``MAX_GROUP_ROWS``.
+    tie-breakers until only identical rows can tie.  ``bound`` is a number of rows that no
+    group exceeds, where the caller knows one; otherwise the groups are counted.
+    ``max_group_rows`` defaults to ``MAX_GROUP_ROWS``.
     """
-    limit = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    if largest_group(bound if bound is not None else df, keys) <= limit:
+    if fits_one_task(largest_group(df, keys) if bound is None else bound, max_group_rows):
         window = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumn(name, F.row_number().over(window))
     return _number_spread(df, list(keys), list(order), name)

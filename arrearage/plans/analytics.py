@@ -104,7 +104,7 @@ def case_reconciliation(src: Sources, cfg: RunConfig) -> DataFrame:
     aggregation.
     """
     payments = stages.month_payments(src, cfg)
-    aged = stages.aged_invoices(src, cfg)
+    aged = stages.shared_aged_invoices(src, cfg)
     matched = stages.matched_payments(src, cfg, aged=aged, payments=payments)
     fact = stages.commission_rows(src, cfg, {"aged_invoices": aged, "matched_payments": matched})
     none = F.lit(None).cast(MONEY)
@@ -216,14 +216,14 @@ def promise_follow_up(src: Sources, cfg: RunConfig) -> DataFrame:
 def payment_ranks(src: Sources, cfg: RunConfig) -> DataFrame:
     """The month's payments numbered per case by date, then id."""
     return number_within(stages.month_payments(src, cfg), ["case_id"], stages.payment_order(), "rn_pg",
-                         bound=src.payments.select("case_id"))
+                         bound=src.largest_case("payments"))
 
 
 def paid_invoice_ranks(src: Sources, cfg: RunConfig, aged: DataFrame | None = None) -> DataFrame:
     """Paid invoices numbered per case by invoice number as text (nulls first), then id."""
     aged = aged if aged is not None else stages.aged_invoices(src, cfg)
     return number_within(stages.paid(aged), ["case_id"], stages.paid_invoice_order(), "rn_inv",
-                         bound=src.invoices.select("case_id"))
+                         bound=src.largest_case("invoices"))
 
 
 def unmatched_payments(src: Sources, cfg: RunConfig) -> DataFrame:
@@ -299,9 +299,6 @@ def approx_title_codes(src: Sources) -> DataFrame:
     """Invoice rows and the estimated number of distinct (case, title code) per client."""
     rows = src.invoices.select("case_id", title_code("description").alias("code")) \
         .join(src.cases.select("case_id", "client_id"), "case_id")
-    counts = rows.groupBy("client_id").agg(_rows().alias("invoices"))
-    coded = rows.where(F.col("code").isNotNull() & (F.col("code") != ""))
-    pair = F.xxhash64(F.col("case_id"), F.lower(F.col("code")))
-    codes = approx_distinct(coded, ["client_id"], pair, 0.004, 5_000)
-    return (counts.join(codes, "client_id", "left")
-                  .select("client_id", "invoices", F.coalesce("_distinct", F.lit(0)).alias("title_codes")))
+    pair = F.when(F.col("code") != "", F.xxhash64(F.col("case_id"), F.lower(F.col("code"))))
+    return rows.groupBy("client_id").agg(_rows().alias("invoices"),
+                                         F.approx_count_distinct(pair, 0.004).alias("title_codes"))

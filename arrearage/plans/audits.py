@@ -9,6 +9,7 @@ from arrearage.config import RunConfig
 from arrearage.functions import (due_date_source, labelled_field, parse_dmy, repair_due_date,
                                  safe_int, title_code, written_dpd)
 from arrearage.operators import dedup_losers as losers_of
+from arrearage.operators import listed
 from arrearage.plans import stages
 from arrearage.sources.tables import Sources
 
@@ -55,15 +56,14 @@ def date_repair_audit(src: Sources) -> DataFrame:
 
 def description_parse_audit(src: Sources) -> DataFrame:
     """Per client: invoice rows and how many yield each description field."""
-    rows = due_date_repair(src.invoices).join(src.cases.select("case_id", "client_id"), "case_id")
-    code = title_code("description")
-    return rows.groupBy("client_id").agg(
-        _rows().alias("invoices"),
-        _count_if(code.isNotNull() & (code != "")).alias("with_code"),
-        F.count("competencia").alias("with_competence"),
-        F.count("vencimento_original").alias("with_due"),
-        F.count("data_vencimento").alias("with_repaired"),
-        F.count(written_dpd("description")).alias("with_dpd"))
+    counts = {"invoices": _rows(), "with_code": _count_if(title_code("description") != ""),
+              "with_competence": F.count("competencia"), "with_due": F.count("vencimento_original"),
+              "with_repaired": F.count("data_vencimento"), "with_dpd": F.count(written_dpd("description"))}
+    # Counted per case before the join: texts stay where they are read, and a large case
+    # sends one row per task.
+    cases = due_date_repair(src.invoices).groupBy("case_id").agg(*[c.alias(n) for n, c in counts.items()])
+    return (cases.join(src.cases.select("case_id", "client_id"), "case_id")
+                 .groupBy("client_id").agg(*[F.sum(n).alias(n) for n in counts]))
 
 
 INVOICE_COLUMNS = ["invoice_id", "case_id", "invoice_number", "update_date", "original_capital",
@@ -74,15 +74,25 @@ def classify_invoices(src: Sources) -> DataFrame:
     """Every invoice row with ``reasons``: ``''`` for accepted rows.
 
     Reasons, in order: ``unknown_case``, ``no_capital``, ``no_description`` and
-    ``repeated_row`` (all but one of each set of identical rows).  Identical rows are
-    collapsed with a count first, combined map-side, and expanded again afterwards.
+    ``repeated_row`` (all but one of each set of identical rows).  Only rows whose invoice
+    id repeats are compared, collapsed with a count and expanded again; the others, with
+    their long texts, are not moved while the lists of repeated ids and of unknown cases
+    are short enough to broadcast.
     """
-    copies = src.invoices.groupBy(*INVOICE_COLUMNS).agg(_rows().alias("_copies"))
-    known = src.cases.select("case_id", F.lit(True).alias("_known"))
-    rows = copies.join(known, "case_id", "left") \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    invoices = src.invoices
+    ids = listed(invoices.groupBy(F.col("invoice_id").alias("_id")).agg(_rows().alias("_n"))
+                         .where(F.col("_n") > 1).select("_id"))
+    same_id = F.col("invoice_id").eqNullSafe(F.col("_id"))
+    repeated = invoices.join(ids, same_id, "left_semi").groupBy(*INVOICE_COLUMNS).agg(_rows().alias("_copies"))
+    repeated = repeated.select(*INVOICE_COLUMNS,
+                               F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    single = invoices.join(ids, same_id, "left_anti").select(*INVOICE_COLUMNS, F.lit(1).alias("_copy"))
+    unknown = listed(invoices.select("case_id").distinct().join(src.cases, "case_id", "left_anti")
+                             .select(F.col("case_id").alias("_case")))
+    unknown = unknown.withColumn("_unknown", F.lit(True))
+    rows = single.unionByName(repeated).join(unknown, F.col("case_id").eqNullSafe(F.col("_case")), "left")
     flags = [
-        F.when(F.col("_known").isNull(), F.lit("unknown_case")),
+        F.when(F.col("_unknown"), F.lit("unknown_case")),
         F.when(F.col("original_capital").isNull() | F.col("actual_capital").isNull(), F.lit("no_capital")),
         F.when(F.col("description").isNull() | F.col("description").rlike("^\\s*$"),
                F.lit("no_description")),

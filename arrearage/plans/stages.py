@@ -20,17 +20,16 @@ from arrearage.functions import (ageing_band, commission, document_type, in_mont
                                  parse_dmy, payment_status, prorate, repair_due_date, safe_int,
                                  title_code, written_dpd)
 from arrearage.functions.dates import age_days, days_past_due, to_day
-from arrearage.operators import (attach_attribute, dedup_with_passthrough, positional_match,
-                                 range_join)
+from arrearage.operators import (attach_attribute, dedup_with_passthrough, is_short, positional_match,
+                                 range_join, splittable_join)
+from arrearage.operators.numbering import fits_one_task
 from arrearage.schemas import MONEY
+from arrearage.sources.storage import storage_root
 from arrearage.sources.tables import Sources
 
 PAYMENT_COLUMNS = ["case_id", "payment_id", "payment_date", "payed_capital", "payment_insert_date",
                    "payment_insert_time", "pay_insert_filename", "payment_insert_user"]
 
-# Case ids of one client up to this many are sent to every task, 8 bytes each.
-MAX_LISTED_CASES = 1_000_000
-
 INVOICE_GROUP = ["case_id", "ref_number", "client_ref_number", "invoice_id", "invoice_number"]
 
 
@@ -72,20 +71,20 @@ def with_client(df: DataFrame, cfg: RunConfig) -> DataFrame:
 def parsed_invoices(src: Sources, cfg: RunConfig, cases: DataFrame | None = None) -> DataFrame:
     """Client invoices with parsed description fields and the case's live DPD.
 
-    A case with k live-DPD attributes yields k rows per invoice.  Where the client's case
-    ids are few enough to broadcast, other clients' invoices are dropped before parsing.
+    A case with k live-DPD attributes yields k rows per invoice.  One client's case ids come
+    first, so that other clients' invoices are dropped before parsing where these ids are
+    few enough to broadcast.
     """
     cases = with_client(cases if cases is not None else client_cases(src, cfg), cfg)
     cases = cases.select("case_id", "ref_number", "client_ref_number", "client_id")
     invoices = src.invoices
-    if cfg.client_id is not None and cases.limit(MAX_LISTED_CASES + 1).count() <= MAX_LISTED_CASES:
+    if cfg.client_id is not None and is_short(cases.select("case_id")):
         invoices = invoices.join(F.broadcast(cases.select("case_id")), "case_id", "left_semi")
     # The attribute goes onto the case table first, so the invoices - where one case
-    # may hold a large share of the rows - pass through a single join, the shape in
-    # which adaptive execution splits a skewed partition.
+    # may hold a large share of the rows - pass through a single join.
     case_rows = attach_attribute(cases, src.case_attributes, "case_id", "case_attribute_type_id",
                                  cfg.live_dpd_attribute, "case_attribute_value", "live_dpd", safe_int)
-    return described_invoices(invoices, cfg).join(case_rows, "case_id")
+    return splittable_join(described_invoices(invoices, cfg), case_rows, ["case_id"], "inner")
 
 
 def with_dates(parsed: DataFrame) -> DataFrame:
@@ -168,6 +167,19 @@ def aged_invoices(src: Sources, cfg: RunConfig) -> DataFrame:
     return age(invoice_totals(deduped_invoices(src, cfg)), cfg)
 
 
+def shared_aged_invoices(src: Sources, cfg: RunConfig) -> DataFrame:
+    """The aged invoices for a run that numbers them and then joins them again.
+
+    Where a case is too large to be numbered in one task, numbering runs at once.  They are
+    then stored first, so that the descriptions are read and parsed a single time.
+    """
+    aged = aged_invoices(src, cfg)
+    if fits_one_task(src.largest_case("invoices")):
+        return aged
+    storage_root(aged.sparkSession)
+    return aged.checkpoint()
+
+
 def case_debtors(src: Sources, cfg: RunConfig, cases: DataFrame | None = None) -> DataFrame:
     """Cases with their debtor's tax id; a broken case-debtor-person link drops the case."""
     cases = with_client(cases if cases is not None else client_cases(src, cfg), cfg)
@@ -256,8 +268,8 @@ def matched_payments(src: Sources, cfg: RunConfig, aged: DataFrame | None = None
                           .select("invoice_id", "case_id", "invoice_number"))
     pairs = positional_match(payments, invoices, "case_id", payment_order(), paid_invoice_order(),
                              "rn_pg", "rn_inv",
-                             left_bound=src.payments.select("case_id"),
-                             right_bound=src.invoices.select("case_id"))
+                             left_bound=src.largest_case("payments"),
+                             right_bound=src.largest_case("invoices"))
     return pairs.select("invoice_id", *PAYMENT_COLUMNS)
 
 
@@ -277,7 +289,7 @@ def commission_rows(src: Sources, cfg: RunConfig, parts: dict[str, DataFrame] |
     def part(name, build):
         return parts[name] if parts.get(name) is not None else build()
 
-    aged = with_client(part("aged_invoices", lambda: aged_invoices(src, cfg)), cfg)
+    aged = with_client(part("aged_invoices", lambda: shared_aged_invoices(src, cfg)), cfg)
     matched = part("matched_payments", lambda: matched_payments(src, cfg, aged=aged))
     promises = part("promise_summary", lambda: promise_summary(src, cfg))
     debtors = part("case_debtors", lambda: case_debtors(src, cfg))
@@ -290,15 +302,17 @@ def commission_rows(src: Sources, cfg: RunConfig, parts: dict[str, DataFrame] |
         F.col("payed_capital").alias("payed_capital_original"),
         "payment_insert_date", "payment_insert_time", "pay_insert_filename", "payment_insert_user")
     fact = reportable(aged.where(F.col("valor_pago") > 0).join(matched, "invoice_id", "left"), cfg.as_of)
-    promise_keys = ["case_id"] if one_client else ["case_id", "client_id"]
-    fact = fact.join(promises.select(*promise_keys, "promise_date", "promise_capital", "contact_date"),
-                     promise_keys, "left")
-    fact = fact.join(debtors.select("case_id", "case_statute_id", "persons_born_number", "documento_tipo"),
-                     "case_id", "left")
-    daily = daily.select(F.col("case_id").alias("_day_case"), "update_dia", "valor_pago_total_dia")
-    fact = (fact.join(daily, (F.col("case_id") == F.col("_day_case"))
-                      & (F.col("update_date") == F.col("update_dia")), "left")
-                .drop("_day_case", "update_dia"))
+    # Promises and debtors meet on the case table, so that the fact, where one case may hold
+    # many rows, is joined once for both.
+    case_keys = ["case_id"] if one_client else ["case_id", "client_id"]
+    per_case = (client_cases(src, cfg).select(*case_keys).distinct()
+                .join(promises.select(*case_keys, "promise_date", "promise_capital", "contact_date"),
+                      case_keys, "left")
+                .join(debtors.select("case_id", "case_statute_id", "persons_born_number", "documento_tipo"),
+                      "case_id", "left"))
+    fact = splittable_join(fact, per_case, case_keys)
+    daily = daily.select("case_id", F.col("update_dia").alias("update_date"), "valor_pago_total_dia")
+    fact = splittable_join(fact, daily, ["case_id", "update_date"])
     band_cols = ["dpd_on_payment_day_from", "dpd_on_payment_day_to", "commission_rate"]
     bands = bands.select(*band_cols) if one_client else bands.select("client_id", *band_cols)
     fact = range_join(fact, bands, "dpd_final", "dpd_on_payment_day_from", "dpd_on_payment_day_to",

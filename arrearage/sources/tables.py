@@ -67,6 +67,7 @@ class Sources:
         if unknown:
             raise ValueError(f"unknown source(s): {', '.join(sorted(unknown))}")
         self._spark, self._root, self._frames = spark, root, dict(frames)
+        self._largest: dict[str, int] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCE_NAMES:
@@ -77,6 +78,13 @@ class Sources:
             self._frames[name] = read_source(self._spark, self._root, name)
         return self._frames[name]
 
+    def largest_case(self, name: str) -> int:
+        """Rows of the case that has most of them in a source, counted once on its case ids."""
+        if name not in self._largest:
+            sizes = getattr(self, name).groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
+            self._largest[name] = sizes.agg(F.max("n")).first()[0] or 0
+        return self._largest[name]
+
     def items(self):
         return [(n, getattr(self, n)) for n in SOURCE_NAMES]
 

@@ -7,10 +7,12 @@ import importlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from arrearage.operators import numbering
+from arrearage.operators import numbering, splittable_join
 from arrearage.plans import queries as q
 from arrearage.plans.reference_sql import reference_queries
+from arrearage.schemas import SOURCE_NAMES
 from tests.conftest import data_dir
 from tests.helpers import assert_same
 
@@ -43,8 +45,9 @@ def test_month_filter_reaches_the_scan(spark, folder):
     assert "GreaterThanOrEqual(payment_date,2026-04-01)" in text and "LessThan(payment_date,2026-05-01)" in text
 
 
-def test_description_is_not_shuffled(spark, folder):
-    text = plan_text(q.aged_invoices(spark, folder))
+@pytest.mark.parametrize("name", ["aged_invoices", "description_parse_audit", "approx_title_codes"])
+def test_description_is_not_shuffled(spark, folder, name):
+    text = plan_text(getattr(q, name)(spark, folder))
     exchanges = [b for b in text.split("\n\n") if ") Exchange" in b.split("\n")[0]]
     assert exchanges and all("description#" not in b for b in exchanges)
 
@@ -63,9 +66,48 @@ def test_fallback_plans_give_the_same_fact(spark, monkeypatch):
     monkeypatch.setattr(importlib.import_module("arrearage.operators.range_join"), "MAX_BROADCAST_ROWS", 0)
     df = q.commission_fact(spark, odd)
     assert "BroadcastNestedLoopJoin" not in plan_text(df)
+    assert "description" not in plan_text(df)  # read once, before the numbering
     assert_same(df, odd, reference_queries()["commission_fact"])
 
 
+@pytest.fixture()
+def small_shuffles(spark):
+    """Settings under which a few kilobytes count as a large partition."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def split_joins(df) -> list[str]:
+    """The joins of an executed frame that adaptive execution split."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [line for line in plan.splitlines() if "skew=true" in line]
+
+
+def test_a_large_key_is_split_against_a_grouped_lookup(spark, small_shuffles):
+    rows = spark.range(0, 60_000, 1, 12).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"),
+                                                 F.xxhash64("id").alias("v"))
+    joined = splittable_join(rows, rows.groupBy("k").agg(F.count("*").alias("n")), ["k"])
+    assert sum(r.n for r in joined.collect()) == 20_000 ** 2 + 40_000
+    assert split_joins(joined)
+
+
+def test_a_large_case_is_split(spark, scratch, small_shuffles):
+    for name in SOURCE_NAMES:
+        source = spark.read.parquet(os.path.join(data_dir(), "sf0.01", f"{name}.parquet"))
+        source.repartition(12).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    invoices = q.aged_invoices(spark, scratch)
+    assert_same(invoices, os.path.join(data_dir(), "sf0.01"), reference_queries()["aged_invoices"])
+    assert split_joins(invoices)
+
+
 def test_results_do_not_depend_on_partition_count(spark):
     odd = os.path.join(data_dir(), "odd")
     before = sorted(map(str, q.commission_fact(spark, odd).collect()))
