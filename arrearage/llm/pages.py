@@ -153,6 +153,18 @@ def fit(pages: list[str], rounds: int = 5) -> RegionModel:
     return model
 
 
+def labelled_sample(marked: DataFrame) -> list[str]:
+    """The ``LABELLED_PAGES`` pages of lowest hash, repeats included.
+
+    Hashes alone are ranked first, so only the pages chosen leave their tasks, each once.
+    """
+    hashed = marked.select("html", F.xxhash64("html").alias("hash"))
+    last = hashed.select("hash").orderBy("hash").limit(LABELLED_PAGES).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash", "html").agg(F.count("*").alias("copies")).collect()
+    pages = [[row.html] * min(row.copies, LABELLED_PAGES) for row in sorted(chosen, key=lambda row: (row.hash, row.html))]
+    return [page for copies in pages for page in copies][:LABELLED_PAGES]
+
+
 def main_texts(pages: DataFrame, model: RegionModel | None = None, id_column: str = "page_id", url_column: str = "url",
                html_column: str = "html") -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``.
@@ -164,8 +176,7 @@ def main_texts(pages: DataFrame, model: RegionModel | None = None, id_column: st
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     if model is None:
         marked = rows.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-        sample = marked.select("html").orderBy(F.xxhash64("html"), "html").limit(LABELLED_PAGES).collect()
-        model = fit([row.html for row in sample])
+        model = fit(labelled_sample(marked))
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
