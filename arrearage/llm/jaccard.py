@@ -119,22 +119,29 @@ def _compare(size: int, percent: int):
     return run
 
 
-def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
-                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
+                      text_column: str = "text", row_column: str | None = None) -> DataFrame:
     """``(row, doc_id, n_shingles, component_id, first_row)`` for every row of ``documents``.
 
     Two documents are linked when ``100 * |intersection| >= percent * |union|`` of their
     shingle sets.  ``component_id`` is the smallest id reachable by links, itself
-    included.  ``row`` is ``monotonically_increasing_id()`` of the scan, so a stored table
-    can be joined with the result row by row even where ids repeat; ``first_row`` is the
+    included.  ``row`` numbers the rows, also where ids repeat, and ``first_row`` is the
     smallest of the component, so the rows equal to theirs hold one document of each.
 
+    To join the result with ``documents`` row by row, pass a stored table and name its
+    column of distinct row numbers in ``row_column``.  Numbers made in a scan depend on how
+    it is split, which can differ from one scan to the next, so without that column the
+    rows are numbered and stored here first.
+
     A null or blank text has no shingles and keeps its own id; a text of fewer words than
     a shingle has one, its whole sequence.  Repeated rows are documents of their own.  A
     null id counts only where its component has no other.  Extra columns are ignored.
     """
-    source = documents.select(F.monotonically_increasing_id().alias("row"),
-                              F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    row = F.monotonically_increasing_id() if row_column is None else F.col(row_column)
+    source = documents.select(row.alias("row"), F.col(id_column).cast("long").alias("doc_id"),
+                              F.col(text_column).alias("text"))
+    if row_column is None:
+        source = stored(source, "numbered")
     profiles = stored(source.mapInArrow(
         _profiles(shingle_words, percent),
         "row long, doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>"), "shingles")

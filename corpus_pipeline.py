@@ -23,10 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    groups = jaccard.similar_documents(docs, shingle_words=5, percent=80)
+    numbered = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = jaccard.similar_documents(numbered, shingle_words=5, percent=80, id_column="document.doc_id",
+                                       text_column="document.text", row_column="row")
     first = groups.where("row = first_row").select("row")
-    named = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
-    return named.join(first, "row", "left_semi").select("document.*")
+    return numbered.join(first, "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from arrearage.llm import jaccard
+
 WORDS = ("river stone market window garden letter winter doctor paper silver music engine village summer "
          "bridge forest teacher island morning number school kitchen travel orange planet").split()
 
@@ -30,3 +33,21 @@ def odd_documents(spark):
             (7, "héllo Wörld \U0001f600 çava", "d"), (None, None, None)]
     return spark.createDataFrame([(i, t, s, 0, 1, "x", "y") for i, t, s in rows],
                                  "doc_id long, text string, source string, row int, shard int, record string, blob string")
+
+
+@pytest.fixture()
+def resplit(spark, monkeypatch):
+    """Every scan after the first stored table is split otherwise than those before it."""
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+
+    def stored(df, purpose, store=jaccard.stored):
+        out = store(df, purpose)
+        spark.conf.set(size, "128m")
+        return out
+
+    spark.conf.set(size, "64k")
+    monkeypatch.setattr(jaccard, "stored", stored)
+    monkeypatch.setattr(corpus_pipeline, "stored", stored)
+    yield
+    spark.conf.set(size, before)

@@ -59,6 +59,13 @@ def test_matches_all_pairs(spark, rng, monkeypatch, size, percent, part):
     assert found_groups(df.sort("doc_id"), size, percent) == expected_groups(rows, size, percent)
 
 
+def test_rows_keep_their_numbers_when_scans_are_split_anew(spark, rng, scratch, resplit):
+    texts = [prose(rng, 60) for _ in range(120)]
+    rows = list(enumerate(texts + [edited(rng, t, 1) for t in texts]))
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{scratch}/documents")
+    assert found_groups(spark.read.parquet(f"{scratch}/documents"), 3, 90) == expected_groups(rows, 3, 90)
+
+
 def test_odd_rows(spark, odd_documents):
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
     assert found_groups(odd_documents, 5, 80) == expected_groups(rows, 5, 80)

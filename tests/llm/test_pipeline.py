@@ -28,3 +28,11 @@ def test_decisions_take_effect(spark, rng, scratch):
     assert not set(pieces) & {*range(300, 360), 402}
     text = Tokenizer.from_file(MODEL).decode(np.frombuffer(b"".join(ids for _, ids in sorted(pieces[403])), "<u4").tolist())
     assert "hunter" not in text and "secret" in text and "thanks" in text
+
+
+def test_one_of_each_near_copy_stays_when_scans_are_split_anew(spark, rng, scratch, resplit):
+    texts = [prose(rng, 80) for _ in range(100)]
+    rows = list(enumerate(texts + [t + " end" for t in texts]))
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{scratch}/documents")
+    kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{scratch}/documents"), scratch).collect()
+    assert sorted(r.doc_id % 100 for r in kept) == list(range(100))
