@@ -34,12 +34,23 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key in PEM or PGP armour: its first line, headers, and base64 text up to the last
+# line.  Line breaks may be escaped, quoted or turned into spaces.  Without a last line the
+# key goes on while lines of base64 alone, or long runs of it, follow each other.
+_KEY_LINE = r"[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+_KEY_HEADERS = (r"""(?:[\s\\rn"'>#*|+,;]*(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash|MessageID):"""
+                r"""(?:(?!-----)[^\r\n\\])*+)*+""")
+_KEY_LINES = (r"""(?:[\s\\"'>#*|,;+]*[A-Za-z0-9+/=]{24,}"""
+              r"""|(?:\s*\n[\s>#*|"']*|\\n)[A-Za-z0-9+/=]+(?=["'\\]|\s*[\r\n]|\s*\Z))*+""")
+PRIVATE_KEY = (rf"""-----BEGIN\x20{_KEY_LINE}{_KEY_HEADERS}"""
+               rf"""(?:[A-Za-z0-9+/=\s\\"'>#*|,;]*+-----END\x20{_KEY_LINE}|{_KEY_LINES})""")
+
 # In order of precedence among findings that start at the same character.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
