@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,10 +32,19 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 # Elements that running text is made of.  Those not met in training cost little.
 PROSE = INLINE | frozenset("p br h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption section".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in class, id or role, that mark what is no part of an article.
+# Elements, and whole names in class, id or role, that mark what is no part of an article.
 ASIDE = frozenset("nav aside footer form button head dialog menu".split())
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|respond|sidebar|menu|nav\w*|"
-                         r"breadcrumbs?|footer|cookies?|notice|consent|newsletter|subscribe|share|social|related|popup)(?:$|[\s_-])", re.I)
+ASIDE_NAMES = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|respond|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|notice|consent|"
+    r"newsletter|subscribe|share|social|related|popup|contentinfo|complementary|"
+    r"(?:ad|advert|promo|sponsor)[_-](?:banner|box|container|slot|unit|wrapper)|"
+    r"(?:site|page|main|global|top|primary|secondary|left|right)[_-](?:nav\w*|menu|footer|sidebar)|"
+    r"(?:nav\w*|menu|footer|sidebar)[_-](?:bar|area|container|inner|items?|links?|list|menu|widgets?|wrapper|primary|secondary|left|right)|"
+    r"comments?[_-](?:area|body|form|list|section|thread|wrapper)|(?:cookies?|consent)[_-](?:banner|bar|consent|notice|popup)|"
+    r"(?:newsletter|subscribe)[_-](?:box|form|signup)|(?:share|social)[_-](?:bar|buttons?|icons?|links?|media)|"
+    r"related[_-](?:articles?|content|links|posts?|stories)", re.I)
+# An element with this share of the running text or more holds the article, whatever its name.
+WRAPS = 0.8
 ARTICLE = frozenset(("article", "main"))
 
 
@@ -50,11 +60,46 @@ class Token:
     article: bool = False
 
 
+@dataclass
+class Region:
+    """An element, by the tokens between its tags; without a closing tag, to the page's end."""
+
+    first: int
+    last: int | None = None
+
+
+def _mark_asides(tokens: list[Token], asides: list[Region], articles: list[Region]) -> None:
+    """Mark the texts of asides.  An element is none if it holds the longest article, or nearly
+    all running text (that of the articles, where the page marks any)."""
+    marked = any(t.article and t.words for t in tokens)
+    running = [0]
+    for token in tokens:
+        counts = (token.article or not marked) and token.feature not in ("text in a", "text in title")
+        running.append(running[-1] + token.words * counts)
+
+    def words(region: Region) -> int:
+        return running[region.last] - running[region.first]
+
+    for region in (*asides, *articles):
+        region.last = len(tokens) if region.last is None else region.last
+    longest = max(articles, key=words, default=None)
+    depth = [0] * (len(tokens) + 1)
+    for region in asides:
+        holds = longest is not None and region.first <= longest.first and longest.last <= region.last
+        if not holds and (not words(region) or words(region) < WRAPS * running[-1]):
+            depth[region.first] += 1
+            depth[region.last] -= 1
+    for token, inside in zip(tokens, accumulate(depth)):
+        token.aside = token.text is not None and inside > 0
+
+
 def page_tokens(page: str) -> list[Token]:
     """The page's tags and texts in order.  Scripts, styles and comments are left out."""
     out: list[Token] = []
-    open_elements: list[tuple[str, bool]] = []
-    asides = articles = 0
+    open_elements: list[tuple[str, Region | None]] = []
+    asides: list[Region] = []
+    outer_articles: list[Region] = []
+    articles = 0
     for match in _TOKENS.finditer(page):
         piece = match[0]
         tag = _TAG.match(piece)
@@ -63,7 +108,7 @@ def page_tokens(page: str) -> list[Token]:
                 continue
             text = html.unescape(piece)
             block = next((name for name, _ in reversed(open_elements) if name not in INLINE or name == "a"), "")
-            out.append(Token(f"text in {block}", text, len(text.split()), aside=asides > 0, article=articles > 0))
+            out.append(Token(f"text in {block}", text, len(text.split()), article=articles > 0))
             continue
         if match[1]:
             continue
@@ -71,18 +116,22 @@ def page_tokens(page: str) -> list[Token]:
         if closing:
             at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             if at is not None:
-                for closed, was_aside in open_elements[at:]:
-                    asides -= was_aside
+                for closed, region in open_elements[at:]:
+                    if region:
+                        region.last = len(out)
                     articles -= closed in ARTICLE
                 del open_elements[at:]
         elif name not in VOID:
-            named = " ".join(filter(None, (x for found in _NAMED.findall(piece) for x in found)))
+            names = " ".join(filter(None, (x for found in _NAMED.findall(piece) for x in found))).split()
             is_aside = name in ASIDE or (name == "header" and not articles) or (
-                name not in ("html", "body", *ARTICLE) and bool(ASIDE_NAMES.search(named)))
-            open_elements.append((name, is_aside))
-            asides += is_aside
+                name not in ("html", "body", *ARTICLE) and any(map(ASIDE_NAMES.fullmatch, names)))
+            region = Region(len(out)) if is_aside or (name in ARTICLE and not articles) else None
+            if region:
+                (asides if is_aside else outer_articles).append(region)
+            open_elements.append((name, region))
             articles += name in ARTICLE
         out.append(Token(("/" if closing else "") + name, parts=name not in INLINE))
+    _mark_asides(out, asides, outer_articles)
     return out
 
 

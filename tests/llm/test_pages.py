@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from arrearage.llm.pages import fit, main_texts, page_tokens
@@ -35,6 +37,19 @@ def test_other_markup(rng, model):
     assert model.text(page(rng, f"<div>{body}</div>", "div")) == plain
 
 
+def test_elements_around_the_article_are_no_asides(rng, model):
+    body = f"<h2 id='share-prices'>Share prices</h2><p>{prose(rng, 60)}</p><section id='related-work'><p>{prose(rng, 40)}</p></section>"
+    plain = " ".join(re.sub("<[^>]*>", " ", body).split())
+    whole = page(rng, body)
+    assert model.text(whole) == plain
+    assert model.text(whole.replace("<body>", "<body><form>").replace("</body>", "</form></body>")) == plain
+    card = f"<aside><article><p>{prose(rng, 30)}</p></article></aside>"
+    assert model.text(whole.replace("<footer>", card + "<footer>")) == plain
+    for opening, closing in (("<form>", "</form>"), ("<div class='content with-sidebar'>", "</div>"), ("<div class='sidebar'>", "</div>")):
+        assert model.text(page(rng, f"{opening}{body}{closing}")) == plain
+        assert model.text(page(rng, f"{opening}{body}{closing}", "div")) == plain
+
+
 def test_tokens_survive_broken_markup():
     for text in ("", "<", "a < b", "<p", "<p class='x", "<!-- open", "<script>x", "</div></div>x", '<a href="' + "<" * 3000, "<" * 5000):
         assert isinstance(page_tokens(text), list)
