@@ -3,10 +3,11 @@
 Documents whose sets overlap enough are linked; linked documents form components.
 
 1. One scan hashes every text to its set of shingles.  Equal sets collapse into one.
-2. Sets likely to be similar share a key: each set gets ``BANDS`` keys, every one made of
-   several of its ``PICKS`` minimum hashes.  A pair at the threshold misses all keys about
-   once in a hundred thousand; more similar pairs far more rarely.  Sets that share a key
-   are put in one candidate group.
+2. Similar sets share a key, and sets that share a key are put in one candidate group.
+   From ``EXACT_PERCENT`` on, the hash range is cut into more parts than two similar sets
+   can have differences, so they agree on a whole part, and each part's content is a key.
+   Below, parts would be too small to tell sets apart: each set gets ``BANDS`` keys, every
+   one made of several of its ``PICKS`` minimum hashes, which a similar pair may miss.
 3. Inside a group an R-tree over group counts finds the pairs whose counts allow the
    overlap, and these are compared exactly.  A group too large for one task is cut into
    parts, and every two parts meet in a task of their own.
@@ -30,6 +31,11 @@ from arrearage.llm.words import blocks, mix, shingle_sets, text_bytes, word_hash
 PICKS = 128
 BANDS = 80
 PART_SHINGLES = 2_000_000
+EXACT_PERCENT = 90
+# Parts with fewer shingles are keys only where a set has many of them.
+LEAST_SHINGLES = 3
+# The largest set of each size class.
+_TOPS = np.unique(np.ceil(1.25 ** np.arange(96)).astype(np.int64))
 
 _SEEDS = mix(np.arange(1, PICKS + 1, dtype=np.uint64))
 _ODD = mix(_SEEDS) | np.uint64(1)
@@ -54,6 +60,30 @@ def _keys(sets: list[np.ndarray], bands: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set, of which every similar but unequal set shares one.
+
+    Both sets of a pair are cut as the larger one's size class says, so a set has keys for
+    each class that a similar set can be in.  With ``spare`` parts more than needed, a pair
+    agrees on ``spare + 1`` parts; if all those are small, both sets have so many small ones.
+    """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
+    first, last = np.searchsorted(_TOPS, [len(shingles), len(shingles) * 100 // percent])
+    out = [np.empty(0, np.uint64)]
+    for size_class in range(first, last + 1):
+        differences = int(2 * _TOPS[size_class] * (100 - percent) // (100 + percent))
+        if not differences:
+            continue
+        spare = differences // 12
+        parts = np.arange(differences + 1 + spare, dtype=np.uint64)
+        cuts = np.searchsorted(shingles, parts[1:] * np.uint64((1 << 64) // len(parts)))
+        bounds = np.concatenate([[0], cuts, [len(shingles)]])
+        keys = mix(np.diff(sums[bounds]) + mix(parts + np.uint64(size_class << 32)))
+        small = np.diff(bounds) < LEAST_SHINGLES
+        out.append(keys[~small] if np.count_nonzero(small) <= spare else keys)
+    return np.concatenate(out)
+
+
 def _profiles(size: int, percent: int):
     bands = _bands(percent)
 
@@ -63,11 +93,14 @@ def _profiles(size: int, percent: int):
             for first, last in blocks(offsets, 1 << 19):
                 sets = list(shingle_sets(*word_hashes(data, offsets[first : last + 1]), size))
                 full = [i for i, s in enumerate(sets) if len(s)]
-                keys = np.zeros((len(sets), BANDS), dtype=np.uint64)
-                if full:
-                    keys[full] = _keys([sets[i] for i in full], bands)
+                keys = [np.empty(0, np.uint64)] * len(sets)
+                if percent >= EXACT_PERCENT:
+                    keys = [_part_keys(s, percent) for s in sets]
+                elif full:
+                    for i, found in zip(full, _keys([sets[i] for i in full], bands), strict=True):
+                        keys[i] = found
                 counts = np.array([len(s) for s in sets], dtype=np.int64)
-                ends = np.cumsum(np.where(counts > 0, BANDS, 0))
+                ends = np.cumsum([len(k) for k in keys])
                 yield pa.RecordBatch.from_arrays([
                     batch["row"].slice(first, last - first),
                     batch["doc_id"].slice(first, last - first),
@@ -75,7 +108,7 @@ def _profiles(size: int, percent: int):
                     pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
                     pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                                             pa.array(keys[full].ravel().view(np.int64))),
+                                             pa.array(np.concatenate(keys).view(np.int64))),
                 ], ["row", "doc_id", "n_shingles", "sum_a", "sum_b", "keys"])
 
     return run

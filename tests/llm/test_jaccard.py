@@ -66,6 +66,24 @@ def test_rows_keep_their_numbers_when_scans_are_split_anew(spark, rng, scratch,
     assert found_groups(spark.read.parquet(f"{scratch}/documents"), 3, 90) == expected_groups(rows, 3, 90)
 
 
+def test_pairs_at_the_threshold_are_linked(spark):
+    rows = []
+    for number in (22232, 29340):  # pairs whose minimum hashes have no key in common
+        words = [f"w{number}x{i}" for i in range(102)]
+        rows += [(number, " ".join(words)), (number + 1, " ".join(words[:92]))]
+    assert found_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90) == expected_groups(rows, 3, 90)
+
+
+def test_similar_sets_share_a_part():
+    rng = np.random.default_rng(5)
+    for size in (10, 11, 19, 20, 30, 101, 999) * 60:
+        union = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        missing = np.zeros(size, dtype=int)
+        missing[rng.choice(size, size // 10, replace=False)] = rng.integers(1, 3, size // 10)
+        one, other = (jaccard._part_keys(union[missing != side], 90) for side in (1, 2))
+        assert len(np.intersect1d(one, other))
+
+
 def test_odd_rows(spark, odd_documents):
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
     assert found_groups(odd_documents, 5, 80) == expected_groups(rows, 5, 80)
