@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearage.llm import decontaminate, jaccard, licenses, packing, pages, search, secrets, sharding, toxicity, warc
+from arrearage.llm import (decontaminate, jaccard, lexical, licenses, packing, pages, pieces, search, secrets, sharding,
+                           toxicity, warc)
 from arrearage.llm.stored import new_folder
 from arrearage.sources.tables import source_path
 
@@ -102,3 +103,16 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     return search.top_matches(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return lexical.search_terms(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Hashes of every document's piece ids and of the text that they decode to."""
+    found = pieces.decode_texts(pieces.encode_texts(_table(spark, root, "documents")))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
