@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-# Words and pairs of pieces kept for reuse; a full table starts again.
+# Words, and pairs of pieces, kept for reuse.
 KEPT = 500_000
 LONGEST_KEPT = 64
+# Marks beside the ids of pieces: no piece, and a character that is in none.
+NONE, UNKNOWN = -1, -2
 _WORD_ENDS = re.compile("(?<=[^ ]) ")
 
 
@@ -38,16 +40,23 @@ codecs.register_error("replace-bytes", _replace_bytes)
 
 
 class _Words(dict):
-    """Ids of words, each without the one space before it."""
+    """Ids of words, each without the one space before it.
+
+    A full table makes room for a new one, which takes over the words that are met again.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
         self.model = model
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.model.ids_of(self.model.split(SPACE + word.replace(" ", SPACE)))
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.model.ids_of(SPACE + word.replace(" ", SPACE))
         if len(word) <= LONGEST_KEPT:
             if len(self) >= KEPT:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -64,10 +73,10 @@ class PieceModel:
         source = SentencePieceProcessor(model_proto=model)
         names = [source.id_to_piece(i) for i in range(source.get_piece_size())]
         plain = [i for i in range(len(names)) if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i))]
-        self.ids = {names[i]: i for i in plain}
+        self.names, self.ids = names, {names[i]: i for i in plain}
         self.scores = {names[i]: source.get_score(i) for i in plain}
         self.bytes = [source.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        if source.encode("a  b ① ") != source.encode("a  b ① ".replace(" ", SPACE)) or \
+        if source.encode("a  b ① ") != source.encode("a  b ① ".replace(" ", SPACE)) or \
                 source.decode(source.encode(" ①  x ")) != " ①  x " or \
                 any(map(re.compile(f"[^{SPACE}]{SPACE}").search, self.ids)):
             raise ValueError("the model changes texts or has pieces that span words")
@@ -80,69 +89,80 @@ class PieceModel:
         self.surface[source.unk_id()] = source.decode([source.unk_id()]).encode()
         # Pieces are looked up backwards: where one ends in the turned text, it begins in the text.
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece[::-1], len(piece))
+        self.size, self.shorter = [1] * len(names), [NONE] * len(names)
+        for piece, i in self.ids.items():
+            self.automaton.add_word(piece[::-1], i)
+            self.size[i] = len(piece)
+            self.shorter[i] = next((self.ids[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), NONE)
         self.automaton.make_automaton()
         self.words = _Words(self)
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """A short text's pieces by joining neighbours, best score first, then leftmost."""
-        parts = list(text)
+        parts, scores = list(text), self.scores
         while True:
-            best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores),
-                       default=None)
+            best, place = None, 0
+            for i in range(len(parts) - 1):
+                score = scores.get(parts[i] + parts[i + 1])
+                if score is not None and (best is None or score > best):
+                    best, place = score, i
             if best is None:
                 return parts
-            parts[-best[1]:2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
-
-    def compatible(self, left: str, right: str) -> bool:
-        """Whether two pieces side by side, cut up and merged again, are the same two."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= KEPT:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merged(left + right) == [p for p in (left, right) if p]
+            parts[place:place + 2] = [parts[place] + parts[place + 1]]
+
+    def compatible(self, left: int, right: int) -> bool:
+        """Whether two pieces side by side, cut up and merged again, are the same two.
+
+        Nothing merges with an unknown character or with the text's border.
+        """
+        pair = [self.names[i] for i in (left, right) if i >= 0]
+        if len(self.apart) >= KEPT:
+            self.apart.clear()
+        known = self.apart[left << 32 | right] = self.merged("".join(pair)) == pair if pair else True
         return known
 
-    def split(self, text: str) -> list[str]:
+    def split(self, text: str) -> list[int]:
         """The pieces of a text whose spaces are marked; unknown characters stand alone."""
-        size, known, apart = len(text), self.ids, self.apart
-        longest = [1] * size
-        for end, length in self.automaton.iter(text[::-1]):
-            if length > longest[size - 1 - end]:
-                longest[size - 1 - end] = length
-        failed = bytearray(size // 8 + 1)
-        pieces: list[str] = []
-        before, at, length = "", 0, longest[0] if text else 0
-        while at < size:
-            while length:
-                after = at + length
-                piece = text[at:after]
-                if (length == 1 or piece in known) and not failed[after >> 3] >> (after & 7) & 1 and (
-                        apart.get((before, piece)) or self.compatible(before, piece)):
-                    break
-                length -= 1
-            if length:
+        count, size, shorter, apart = len(text), self.size, self.shorter, self.apart
+        longest = [UNKNOWN] * count
+        for end, piece in self.automaton.iter(text[::-1]):
+            start = count - 1 - end
+            if longest[start] == UNKNOWN or size[piece] > size[longest[start]]:
+                longest[start] = piece
+        failed = bytearray(count // 8 + 1)
+        pieces: list[int] = []
+        before, at, piece = NONE, 0, longest[0] if text else NONE
+        while at < count:
+            while piece != NONE:
+                after = at + (size[piece] if piece >= 0 else 1)
+                if not failed[after >> 3] >> (after & 7) & 1:
+                    fits = apart.get(before << 32 | piece)
+                    if fits or fits is None and self.compatible(before, piece):
+                        break
+                piece = shorter[piece] if piece >= 0 else NONE
+            if piece != NONE:
                 pieces.append(piece)
                 before, at = piece, after
-                length = longest[at] if at < size else 0
+                piece = longest[at] if at < count else NONE
             else:  # no piece fits here after the one before: try a shorter one there
                 failed[at >> 3] |= 1 << (at & 7)
-                length = len(pieces.pop())
-                at -= length
-                length -= 1
-                before = pieces[-1] if pieces else ""
+                last = pieces.pop()
+                at -= size[last] if last >= 0 else 1
+                piece = shorter[last] if last >= 0 else NONE
+                before = pieces[-1] if pieces else NONE
         return pieces
 
-    def ids_of(self, pieces: list[str]) -> bytes:
-        out = array("i")
-        for piece in pieces:
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out.extend([self.bytes[b] for b in piece.encode()])
-        return out.tobytes()
+    def ids_of(self, text: str) -> bytes:
+        """The ids of a text whose spaces are marked, with bytes for unknown characters."""
+        pieces = self.split(text)
+        if UNKNOWN in pieces:
+            out, at = [], 0
+            for piece in pieces:
+                out += [piece] if piece >= 0 else [self.bytes[b] for b in text[at].encode()]
+                at += self.size[piece] if piece >= 0 else 1
+            pieces = out
+        return array("i", pieces).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's ids, four bytes each, little-endian.
@@ -174,9 +194,11 @@ def _model(df: DataFrame, path: str | None):
 
 
 def encode_texts(documents: DataFrame, model: str | None = None, id_column: str = "doc_id", text_column: str = "text",
-                 end: bool = True) -> DataFrame:
+                 end: bool = True, decoded: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``documents``, ids as an array of int.
 
+    With ``decoded`` a column of that name holds the text that the ids give back.
+
     ``model`` is a SentencePiece file, by default ``piece_bpe_32k.model`` in the folder that
     ``TOKENIZER_DIR`` names.  With ``end`` the model's end id follows every text.  A null
     text counts as an empty one; repeated rows are encoded like any others.
@@ -191,9 +213,13 @@ def encode_texts(documents: DataFrame, model: str | None = None, id_column: str
             found = [pieces.encode(text.as_py() or "") + last for text in batch["text"]]
             ends = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
+            columns = {"doc_id": batch["doc_id"], "ids": ids}
+            if decoded:
+                columns["decoded"] = pa.array([pieces.decode(memoryview(x).cast("i").tolist()) for x in found], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(run, f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>")
+    schema = f"doc_id {dict(rows.dtypes)['doc_id']}, ids array<int>" + ", decoded string" * decoded
+    return rows.mapInArrow(run, schema)
 
 
 def decode_texts(encoded: DataFrame, model: str | None = None) -> DataFrame:

@@ -112,7 +112,7 @@ def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Hashes of every document's piece ids and of the text that they decode to."""
-    found = pieces.decode_texts(pieces.encode_texts(_table(spark, root, "documents")))
+    found = pieces.encode_texts(_table(spark, root, "documents"), decoded=True)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
