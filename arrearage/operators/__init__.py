@@ -10,8 +10,9 @@ from arrearage.operators.lookup import attach_attribute, is_short, listed, split
 from arrearage.operators.matching import positional_match
 from arrearage.operators.numbering import number_within
 from arrearage.operators.range_join import range_join
+from arrearage.operators.sequences import carry_last, running_sum
 
 __all__ = [
-    "attach_attribute", "dedup_losers", "dedup_with_passthrough", "is_short",
-    "keep_best", "listed", "number_within", "positional_match", "range_join", "splittable_join",
+    "attach_attribute", "carry_last", "dedup_losers", "dedup_with_passthrough", "is_short",
+    "keep_best", "listed", "number_within", "positional_match", "range_join", "running_sum", "splittable_join",
 ]

@@ -46,19 +46,24 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return _number_spread(df, list(keys), list(order), name)
 
 
-def _number_spread(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
+def in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` cut into slices along ``keys`` and ``order``: ``_slice``, and ``_pos`` that grows within it."""
     spark = df.sparkSession
     storage_root(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                 spark.sparkContext.defaultParallelism)
-    full_order = [F.col(k).asc() for k in keys] + order
+    full_order = [*[F.col(k).asc() for k in keys], *order]
     # Slice numbers and positions are fixed by a reliable checkpoint, so a
     # recomputed task can never renumber rows the offsets were computed from.
-    sliced = (df.repartitionByRange(parts, *full_order)
-                .sortWithinPartitions(*full_order)
-                .withColumn("_slice", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    return (df.repartitionByRange(parts, *full_order)
+              .sortWithinPartitions(*full_order)
+              .withColumn("_slice", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+
+
+def _number_spread(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
+    sliced = in_slices(df, keys, order)
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     runs = (sliced.groupBy(*keys, "_slice")
                   .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))

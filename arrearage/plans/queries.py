@@ -18,7 +18,7 @@ from arrearage.config import DEFAULT_AS_OF, DEFAULT_CLIENT_ID, DEFAULT_MONTH_END
 from arrearage.functions import (ageing_band, document_type, labelled_field, payment_status,
                                  title_code, written_dpd)
 from arrearage.functions.dates import age_days
-from arrearage.plans import analytics, audits, jobs, reports, stages
+from arrearage.plans import adjustments, analytics, audits, jobs, promises, reports, settlement, stages
 from arrearage.schemas import SOURCE_NAMES, conform, output
 from arrearage.sources.storage import file_version, is_folder, job_folder, read_stored
 from arrearage.sources.tables import load_counts, read_source, read_sources, source_path
@@ -311,6 +311,72 @@ def approx_title_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
                    "client_id int, invoices bigint, title_codes bigint")
 
 
+# --- money followed to its debts, and promises --------------------------------------------
+
+def first_in_first_out_settlement(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID) -> DataFrame:
+    """Which payment covers how much of which invoice, oldest debt first."""
+    return conform(settlement.settle(read_sources(spark, sf_dir), _cfg(client_id, DEFAULT_AS_OF)),
+                   "case_id bigint, payment_id bigint, payment_date date, invoice_id bigint, covered decimal(18,2)")
+
+
+def settled_commission(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
+                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per case, the month's commission by settled debts and by pairing in order."""
+    return conform(settlement.settled_commission(read_sources(spark, sf_dir), _cfg(client_id, as_of)),
+                   "case_id bigint, settled decimal(18,2), settled_commission decimal(18,2), "
+                   "paired_commission decimal(18,2), difference decimal(18,2)")
+
+
+def recovery_by_due_month(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID) -> DataFrame:
+    """How much of each month's debt has come in, by months since it was due."""
+    return conform(settlement.recovery_by_due_month(read_sources(spark, sf_dir), _cfg(client_id, DEFAULT_AS_OF)),
+                   "due_month date, months_after int, billed decimal(18,2), recovered decimal(18,2), "
+                   "recovered_to_date decimal(18,2), recovery_rate double")
+
+
+def late_payment_adjustments(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
+                             dates: Sequence[dt.date] = DEFAULT_MONTH_ENDS) -> DataFrame:
+    """Per closed month and case, the commission before and after payments recorded late."""
+    rows = adjustments.late_payment_adjustments(read_sources(spark, sf_dir), _cfg(client_id, DEFAULT_AS_OF), dates)
+    return conform(rows, "as_of date, case_id bigint, late_payments bigint, closed_commission decimal(18,2), "
+                         "current_commission decimal(18,2), adjustment decimal(18,2)")
+
+
+def payment_day_commission(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
+                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each paired payment's commission at the invoice's age on the run day and on the payment day."""
+    return conform(adjustments.payment_day_commission(read_sources(spark, sf_dir), _cfg(client_id, as_of)),
+                   "invoice_id bigint, payment_id bigint, payment_date date, payed_capital_proporcional decimal(18,2), "
+                   "run_day_dpd int, payment_day_dpd int, run_day_commission decimal(18,2), "
+                   "payment_day_commission decimal(18,2), difference decimal(18,2)")
+
+
+def promise_before_payment(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID) -> DataFrame:
+    """Each payment with the promise that was current then, and how late the money came."""
+    return conform(promises.promise_before_payment(read_sources(spark, sf_dir), _cfg(client_id, DEFAULT_AS_OF)),
+                   "case_id bigint, payment_id bigint, payment_date date, payed_capital decimal(18,2), contact_date date, "
+                   "promise_date date, promise_capital decimal(18,2), days_late int")
+
+
+def case_histories_matching(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
+                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Cases that promised, failed to pay, then promised again."""
+    return conform(promises.case_histories(read_sources(spark, sf_dir), _cfg(client_id, as_of)),
+                   "case_id bigint, renewed_promises bigint, first_broken date, last_contact date")
+
+
+def open_promises_per_day(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID) -> DataFrame:
+    """How many promises were open on each day, and how much money they promised."""
+    return conform(promises.open_promises_per_day(read_sources(spark, sf_dir), _cfg(client_id, DEFAULT_AS_OF)),
+                   "day date, open_promises bigint, open_capital decimal(18,2)")
+
+
+def payment_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unbroken runs of paying months per case."""
+    return conform(promises.payment_streaks(read_sources(spark, sf_dir)),
+                   "case_id bigint, first_month date, last_month date, months int, amount decimal(18,2)")
+
+
 # --- audits and checks ---------------------------------------------------------------------
 
 def dedup_losers(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID) -> DataFrame:
