@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from arrearage.config import RunConfig
 from arrearage.functions import ageing_band, tax_id_digits, title_code
-from arrearage.operators import number_within, range_join
+from arrearage.operators import number_within, range_join, splittable_join
 from arrearage.plans import stages
 from arrearage.schemas import MONEY
 from arrearage.sources.tables import Sources
 
+# Sketches of distinct values have 2 to this power registers: an error of 0.8 %.  Up to some
+# thousand values they are exact but for rare collisions.
+SKETCH_BITS = 14
+
 
 def _money_sum(c: str) -> Column:
     """Sum ignoring nulls, 0.00 when there is nothing to add."""
@@ -302,3 +306,22 @@ def approx_title_codes(src: Sources) -> DataFrame:
     pair = F.when(F.col("code") != "", F.xxhash64(F.col("case_id"), F.lower(F.col("code"))))
     return rows.groupBy("client_id").agg(_rows().alias("invoices"),
                                          F.approx_count_distinct(pair, 0.004).alias("title_codes"))
+
+
+def debtor_rollup(src: Sources, cfg: RunConfig) -> DataFrame:
+    """Invoices, open capital and distinct debtors at four levels, from everything to ageing bands.
+
+    The finest groups are built once, each with a sketch of its debtors' tax ids.  Sketches of
+    several groups merge into that of their union, so the levels above come from those few
+    rows, and a debtor in several groups counts once.
+    """
+    aged = stages.aged_invoices(src, cfg.with_client(None))
+    people = src.debtors.join(src.persons, "persons_id").select("debtor_id", tax_id_digits("persons_born_number").alias("tax_id"))
+    owners = src.cases.join(people, "debtor_id", "left").select("case_id", "case_statute_id", F.when(F.col("tax_id") != "", F.col("tax_id")).alias("tax_id"))
+    keys = ["client_id", "case_statute_id", "fase"]
+    finest = splittable_join(aged.select("case_id", "client_id", "fase", "actual_capital_total"), owners, ["case_id"]).groupBy(*keys).agg(
+        _rows().alias("invoices"), F.sum("actual_capital_total").alias("open_capital"), F.hll_sketch_agg("tax_id", SKETCH_BITS).alias("debtors"))
+    levels = finest.withColumn("level", F.explode(F.array(*map(F.lit, range(len(keys) + 1)))))
+    used = [F.when(F.col("level") > place, F.col(key)).alias(key) for place, key in enumerate(keys)]
+    return levels.groupBy("level", *used).agg(F.sum("invoices").alias("invoices"), _money_sum("open_capital").alias("open_capital"),
+                                              F.hll_sketch_estimate(F.hll_union_agg("debtors")).alias("debtors"))

@@ -20,7 +20,7 @@ from arrearage.functions import (ageing_band, document_type, labelled_field, pay
 from arrearage.functions.dates import age_days
 from arrearage.plans import adjustments, analytics, audits, jobs, promises, reports, settlement, stages
 from arrearage.schemas import SOURCE_NAMES, conform, output
-from arrearage.sources.storage import file_version, is_folder, job_folder, read_stored
+from arrearage.sources.storage import file_version, generation, is_folder, job_folder, read_stored, stored_files
 from arrearage.sources.tables import load_counts, read_source, read_sources, source_path
 from arrearage import streaming
 
@@ -377,6 +377,13 @@ def payment_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
                    "case_id bigint, first_month date, last_month date, months int, amount decimal(18,2)")
 
 
+def debtor_rollup(spark: SparkSession, sf_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open capital and distinct debtors in total, per client, per case status and per ageing band."""
+    return conform(analytics.debtor_rollup(read_sources(spark, sf_dir), _cfg(None, as_of)),
+                   "level int, client_id int, case_statute_id int, fase string, invoices bigint, "
+                   "open_capital decimal(18,2), debtors bigint")
+
+
 # --- audits and checks ---------------------------------------------------------------------
 
 def dedup_losers(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID) -> DataFrame:
@@ -508,39 +515,56 @@ def all_clients_commission(spark: SparkSession, sf_dir: str, as_of: dt.date = DE
 
 # --- streams -------------------------------------------------------------------------------
 
-def _landing(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str, tuple]:
-    """Where a source's files arrive, their names, and a version for a single file.
-
-    A table kept as a folder grows by new files.  A single file can only be written anew,
-    and then its stream begins again.
-    """
+def _landing(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
+    """Where a source's files arrive, and their names: a table is a folder of files or one file."""
     path = source_path(sf_dir, name)
-    if is_folder(spark, path):
-        return path, "*.parquet", ()
-    return sf_dir, f"{name}.parquet", file_version(spark, path)
+    return (path, "*.parquet") if is_folder(spark, path) else (sf_dir, f"{name}.parquet")
+
+
+def _stream_folder(spark: SparkSession, out: str, *landings: tuple[str, str]) -> str:
+    """Where a stream keeps its table: another place once a source was written anew."""
+    return generation(spark, out, {f"{folder} {f}" for folder, names in landings for f in stored_files(spark, folder, names)})
 
 
 def month_payments_stream(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
                           as_of: dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    cases = read_source(spark, sf_dir, "cases")
-    folder, names, version = _landing(spark, sf_dir, "payments")
-    out = out or job_folder(spark, "month_payments_stream", sf_dir, client_id, as_of, *version)
-    rows = streaming.month_payments_stream(spark, cases, folder, out, _cfg(client_id, as_of), names)
+    cases, payments = read_source(spark, sf_dir, "cases"), _landing(spark, sf_dir, "payments")
+    out = _stream_folder(spark, out or job_folder(spark, "month_payments_stream", sf_dir, client_id, as_of), payments)
+    rows = streaming.month_payments_stream(spark, cases, payments[0], out, _cfg(client_id, as_of), payments[1])
     return output(rows, "month_payments")
 
 
 def daily_collections_stream(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
                              as_of: dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    cases = read_source(spark, sf_dir, "cases")
-    folder, names, version = _landing(spark, sf_dir, "payments")
-    out = out or job_folder(spark, "daily_collections_stream", sf_dir, client_id, as_of, *version)
-    rows = streaming.daily_collections_stream(spark, cases, folder, out, _cfg(client_id, as_of), names)
+    cases, payments = read_source(spark, sf_dir, "cases"), _landing(spark, sf_dir, "payments")
+    out = _stream_folder(spark, out or job_folder(spark, "daily_collections_stream", sf_dir, client_id, as_of), payments)
+    rows = streaming.daily_collections_stream(spark, cases, payments[0], out, _cfg(client_id, as_of), payments[1])
     return conform(rows, "payment_date date, payments bigint, amount decimal(18,2), cases bigint")
 
 
+def _promise_answers(spark: SparkSession, sf_dir: str, client_id: int, out: str | None) -> DataFrame:
+    promises, payments = _landing(spark, sf_dir, "promises"), _landing(spark, sf_dir, "payments")
+    out = _stream_folder(spark, out or job_folder(spark, "promise_answers", sf_dir, client_id), promises, payments)
+    return streaming.promise_answers(spark, promises, payments, out, _cfg(client_id, DEFAULT_AS_OF))
+
+
+def broken_promise_alerts(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID,
+                          as_of: dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Promises whose day has passed without a payment, kept current by streams."""
+    rows = _promise_answers(spark, sf_dir, client_id, out).where(F.col("payment_id").isNull() & (F.col("promise_date") < F.lit(as_of)))
+    return conform(rows, "case_id bigint, contact_date date, promise_date date, promise_capital decimal(18,2)")
+
+
+def promise_payment_stream(spark: SparkSession, sf_dir: str, client_id: int = DEFAULT_CLIENT_ID, out: str | None = None) -> DataFrame:
+    """Promises that a payment has answered, with the first that did, kept current by streams."""
+    rows = _promise_answers(spark, sf_dir, client_id, out).where("payment_id IS NOT NULL")
+    return conform(rows, "case_id bigint, contact_date date, promise_date date, promise_capital decimal(18,2), "
+                         "payment_id bigint, payment_date date, payed_capital decimal(18,2)")
+
+
 def invoice_parse_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    folder, names, version = _landing(spark, sf_dir, "invoices")
-    out = out or job_folder(spark, "invoice_parse_stream", sf_dir, *version)
-    rows = streaming.invoice_parse_stream(spark, folder, out, names)
+    invoices = _landing(spark, sf_dir, "invoices")
+    out = _stream_folder(spark, out or job_folder(spark, "invoice_parse_stream", sf_dir), invoices)
+    rows = streaming.invoice_parse_stream(spark, invoices[0], out, invoices[1])
     return conform(rows, "invoice_id bigint, codigo_titulo string, competencia_raw string, "
                          "vencimento_raw string, data_vencimento date, dpd_invoice int")

@@ -68,6 +68,30 @@ def file_version(spark: SparkSession, path: str) -> tuple:
     return content.getLength(), content.getFileCount(), fs.getFileStatus(jpath).getModificationTime()
 
 
+def stored_files(spark: SparkSession, folder: str, pattern: str = "*") -> set[str]:
+    """A folder's files that match ``pattern``, each with its length and time of change."""
+    fs, jpath = _hadoop_fs(spark, f"{folder}/{pattern}")
+    return {f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in fs.globStatus(jpath) or []}
+
+
+def generation(spark: SparkSession, folder: str, files: set[str]) -> str:
+    """The subfolder of ``folder`` for results of a growing set of files.
+
+    It stays the same while files are only added.  Once one that was seen before is gone or
+    changed, the table was written anew, and a new subfolder begins.  The names seen so far
+    are kept in ``folder`` as a table.
+    """
+    path, schema = f"{folder}/_files", "generation int, file string"
+    rows = read_stored(spark, path, schema).collect()
+    latest = max((r.generation for r in rows), default=0)
+    seen = {r.file for r in rows if r.generation == latest}
+    if not seen <= files:
+        latest, seen = latest + 1, set()
+    if files - seen:
+        spark.createDataFrame([(latest, f) for f in sorted(files - seen)], schema).coalesce(1).write.mode("append").parquet(path)
+    return f"{folder}/{latest}"
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: payment intake, live daily totals, invoice parsing.
+"""Structured Streaming jobs: payment intake, live daily totals, invoice parsing, answered promises.
 
 Each job reads a landing folder of Parquet files as a file stream, keeps its
 progress in a checkpoint under the job's folder and writes through an exactly-once
@@ -9,5 +9,6 @@ or a test drives it.
 
 from arrearage.streaming.intake import (daily_collections_stream, invoice_parse_stream,
                                         month_payments_stream)
+from arrearage.streaming.promises import promise_answers
 
-__all__ = ["daily_collections_stream", "invoice_parse_stream", "month_payments_stream"]
+__all__ = ["daily_collections_stream", "invoice_parse_stream", "month_payments_stream", "promise_answers"]

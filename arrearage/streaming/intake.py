@@ -35,6 +35,19 @@ def run_once(query) -> None:
         raise query.exception()
 
 
+def append_stream(rows: DataFrame, out: str) -> DataFrame:
+    """Append a stream's new rows to the table at ``out`` and return the table.
+
+    The file sink commits each batch together with the checkpoint, so a restart after a stop
+    loses and repeats no row.
+    """
+    query = (rows.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", f"{out}/_checkpoint")
+                 .trigger(availableNow=True).start(f"{out}/table"))
+    run_once(query)
+    return read_stored(rows.sparkSession, f"{out}/table", rows.schema)
+
+
 def month_payments_stream(spark: SparkSession, cases: DataFrame, landing: str, out: str,
                           cfg: RunConfig, pattern: str | None = None,
                           files_per_batch: int | None = None) -> DataFrame:
@@ -50,11 +63,7 @@ def month_payments_stream(spark: SparkSession, cases: DataFrame, landing: str, o
     kept = (stream.where(in_month("payment_date", cfg.as_of))
                   .join(client.select("case_id"), "case_id", "left_semi")
                   .select(*PAYMENT_COLUMNS))
-    query = (kept.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", f"{out}/_checkpoint")
-                 .trigger(availableNow=True).start(f"{out}/table"))
-    run_once(query)
-    return read_stored(spark, f"{out}/table", kept.schema)
+    return append_stream(kept, out)
 
 
 def daily_collections_stream(spark: SparkSession, cases: DataFrame, landing: str, out: str,
@@ -97,7 +106,8 @@ def daily_collections_stream(spark: SparkSession, cases: DataFrame, landing: str
                  .option("checkpointLocation", f"{out}/_checkpoint")
                  .trigger(availableNow=True).start())
     run_once(query)
-    return read_stored(spark, totals_path, f"payment_date date, payments bigint, amount {MONEY}, cases bigint")
+    columns = f"payment_date date, payments bigint, amount {MONEY}, cases bigint"
+    return read_stored(spark, totals_path, f"{columns}, day date").drop("day")
 
 
 def parse_descriptions(invoices: DataFrame) -> DataFrame:
@@ -114,9 +124,4 @@ def invoice_parse_stream(spark: SparkSession, landing: str, out: str, pattern: s
                          files_per_batch: int | None = None) -> DataFrame:
     """Append the parsed fields of every arriving invoice row to the table at ``out``."""
     stream = landing_stream(spark, landing, "invoices", pattern, files_per_batch)
-    parsed = parse_descriptions(stream)
-    query = (parsed.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start(f"{out}/table"))
-    run_once(query)
-    return read_stored(spark, f"{out}/table", parsed.schema)
+    return append_stream(parse_descriptions(stream), out)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from arrearage.plans import queries as q
 from arrearage.schemas import SOURCE_NAMES
+from arrearage.sources.tables import read_source
+from arrearage.streaming.intake import parse_descriptions
 from tests.conftest import data_dir
 
 EMPTY_MONTH = dt.date(2020, 2, 29)
-STREAMS = {"month_payments_stream": "month_payments", "daily_collections_stream": "daily_collections"}
+STREAMS = {"month_payments_stream": "month_payments", "daily_collections_stream": "daily_collections", "invoice_parse_stream": None}
 
 
 def as_set(df):
@@ -26,7 +28,7 @@ def as_set(df):
 def tables(scratch):
     """A copy of the small tables that a test may change."""
     for name in SOURCE_NAMES:
-        shutil.copy(os.path.join(data_dir(), "sf0.001", f"{name}.parquet"), scratch)
+        shutil.copyfile(os.path.join(data_dir(), "sf0.001", f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
     return scratch
 
 
@@ -39,22 +41,32 @@ def rewrite(spark, tables, name, change, files=1):
     os.rename(fresh, path)
 
 
+def batch_result(spark, tables, stream, **options):
+    """What the stream must come to once every row has arrived."""
+    if stream == "invoice_parse_stream":
+        return as_set(parse_descriptions(read_source(spark, tables, "invoices")))
+    return as_set(getattr(q, STREAMS[stream])(spark, tables, **options))
+
+
 @pytest.mark.parametrize("stream", STREAMS)
 def test_streams_equal_batch_queries(spark, tables, stream):
-    run, batch = getattr(q, stream), getattr(q, STREAMS[stream])
-    assert as_set(run(spark, tables)) == as_set(batch(spark, tables)) != []
-    assert as_set(run(spark, tables, as_of=EMPTY_MONTH)) == as_set(batch(spark, tables, as_of=EMPTY_MONTH)) == []
-    single = os.path.join(tables, "payments.parquet")
-    spark.read.parquet(single).where("payment_id % 2 = 0").toPandas().to_parquet(single, coerce_timestamps="us")
-    assert as_set(run(spark, tables)) == as_set(batch(spark, tables))
-    rewrite(spark, tables, "payments", lambda df: df, files=12)
-    assert as_set(run(spark, tables)) == as_set(batch(spark, tables)) != []
-
-
-def test_invoice_stream_reads_a_folder(spark, tables):
-    rewrite(spark, tables, "invoices", lambda df: df, files=12)
-    found = q.invoice_parse_stream(spark, tables).select("invoice_id", "codigo_titulo")
-    assert as_set(found) == as_set(q.title_codes(spark, tables))
+    """For a single file, a smaller one in its place, a folder, more files in it, and a folder written anew."""
+    run, source = getattr(q, stream), "invoices" if stream == "invoice_parse_stream" else "payments"
+    row_id = f"{source[:-1]}_id"
+    assert as_set(run(spark, tables)) == batch_result(spark, tables, stream) != []
+    single = os.path.join(tables, f"{source}.parquet")
+    rewrite(spark, tables, source, lambda df: df.where(f"{row_id} % 2 = 0"), files=12)
+    assert as_set(run(spark, tables)) == batch_result(spark, tables, stream) != []
+    more = spark.read.parquet(f"{single}.old").where(f"{row_id} % 2 = 1")
+    more.write.mode("append").parquet(single)
+    assert as_set(run(spark, tables)) == batch_result(spark, tables, stream) != []
+    more.where(f"{row_id} % 3 = 1").write.mode("overwrite").parquet(single)
+    assert as_set(run(spark, tables)) == batch_result(spark, tables, stream) != []
+
+
+@pytest.mark.parametrize("stream", ["month_payments_stream", "daily_collections_stream"])
+def test_streams_of_an_empty_month(spark, tables, stream):
+    assert as_set(getattr(q, stream)(spark, tables, as_of=EMPTY_MONTH)) == batch_result(spark, tables, stream, as_of=EMPTY_MONTH) == []
 
 
 def test_a_month_rerun_to_nothing_reports_nothing(spark, tables, scratch):
