@@ -4,14 +4,17 @@ A page is a sequence of words and tags.  Words score positive and tags negative,
 and footers, which are mostly tags, pull a stretch down and running text pulls it up.  A
 linear scan finds the best stretch.  The weights are learned from pages whose markup says
 where their article is.
+
+The stretch shows where the article is, not where it ends: a table or a list has many tags.
+So the text is that of the element that holds the stretch, without its asides.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -46,6 +49,37 @@ ASIDE_NAMES = re.compile(
 # An element with this share of the running text or more holds the article, whatever its name.
 WRAPS = 0.8
 ARTICLE = frozenset(("article", "main"))
+# Elements that hold an article or part of it, not just a block of its text.
+CONTAINERS = frozenset("div section form td center fieldset body".split())
+# A part of a page with this share of the text beside it goes with it.
+BELONGS = 0.25
+
+# End tags that HTML lets authors leave out: an element ends where one of these begins, unless
+# it lies outside the nearest of the last ones.
+_CELLS = ("td", "th", "caption", "table")
+_LEFT_OUT = {
+    **{name: (("p",), ("button", *_CELLS)) for name in (
+        "address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
+        "main menu nav ol p pre section table ul").split()},
+    "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("table",)), "th": (("td", "th"), ("table",)), "tr": (("tr", "caption"), ("table",)),
+    **{name: (("thead", "tbody", "tfoot", "caption"), ("table",)) for name in ("thead", "tbody", "tfoot")}}
+
+
+@dataclass(eq=False)
+class Element:
+    """An element, by the tokens between its tags; one that is never closed goes on to its parent's end."""
+
+    name: str
+    parent: Element | None
+    first: int
+    last: int = -1
+
+    def __post_init__(self) -> None:
+        inline = self.parent and self.name in INLINE and self.name != "a"
+        self.block: str = self.parent.block if inline else self.name
+        outer = self.parent and self.parent.article
+        self.article: Element | None = outer or (self if self.name in ARTICLE else None)  # the outermost around it
 
 
 @dataclass
@@ -58,17 +92,42 @@ class Token:
     parts: bool = False
     aside: bool = False
     article: bool = False
+    element: Element | None = None
 
 
-@dataclass
-class Region:
-    """An element, by the tokens between its tags; without a closing tag, to the page's end."""
+class _Open:
+    """The elements open at a point of the page, found by name without a search."""
 
-    first: int
-    last: int | None = None
+    def __init__(self) -> None:
+        self.stack: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+
+    def last(self, names: Iterable[str]) -> int:
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
+
+    def open(self, name: str, at: int) -> Element:
+        if name in _LEFT_OUT:
+            ended, outside = _LEFT_OUT[name]
+            if (place := self.last(ended)) > self.last(outside):
+                self.close(place, at)
+        self.places[name].append(len(self.stack))
+        self.stack.append(Element(name, self.stack[-1] if self.stack else None, at))
+        return self.stack[-1]
 
+    def end(self, name: str, at: int) -> None:
+        """An end tag.  It has no effect without its element, or from a table cell on what is around the table."""
+        place = self.last((name,))
+        if place >= 0 and (name in ("table", "tr", "tbody", "thead", "tfoot", *_CELLS) or place > self.last(_CELLS)):
+            self.close(place, at)
 
-def _mark_asides(tokens: list[Token], asides: list[Region], articles: list[Region]) -> None:
+    def close(self, place: int, at: int) -> None:
+        for element in self.stack[place:]:
+            element.last = at
+            self.places[element.name].pop()
+        del self.stack[place:]
+
+
+def _mark_asides(tokens: list[Token], asides: list[Element], articles: list[Element]) -> None:
     """Mark the texts of asides.  An element is none if it holds the longest article, or nearly
     all running text (that of the articles, where the page marks any)."""
     marked = any(t.article and t.words for t in tokens)
@@ -77,18 +136,16 @@ def _mark_asides(tokens: list[Token], asides: list[Region], articles: list[Regio
         counts = (token.article or not marked) and token.feature not in ("text in a", "text in title")
         running.append(running[-1] + token.words * counts)
 
-    def words(region: Region) -> int:
-        return running[region.last] - running[region.first]
+    def words(element: Element) -> int:
+        return running[element.last] - running[element.first]
 
-    for region in (*asides, *articles):
-        region.last = len(tokens) if region.last is None else region.last
     longest = max(articles, key=words, default=None)
     depth = [0] * (len(tokens) + 1)
-    for region in asides:
-        holds = longest is not None and region.first <= longest.first and longest.last <= region.last
-        if not holds and (not words(region) or words(region) < WRAPS * running[-1]):
-            depth[region.first] += 1
-            depth[region.last] -= 1
+    for element in asides:
+        holds = longest is not None and element.first <= longest.first and longest.last <= element.last
+        if not holds and (not words(element) or words(element) < WRAPS * running[-1]):
+            depth[element.first] += 1
+            depth[element.last] -= 1
     for token, inside in zip(tokens, accumulate(depth)):
         token.aside = token.text is not None and inside > 0
 
@@ -96,45 +153,78 @@ def _mark_asides(tokens: list[Token], asides: list[Region], articles: list[Regio
 def page_tokens(page: str) -> list[Token]:
     """The page's tags and texts in order.  Scripts, styles and comments are left out."""
     out: list[Token] = []
-    open_elements: list[tuple[str, Region | None]] = []
-    asides: list[Region] = []
-    outer_articles: list[Region] = []
-    articles = 0
+    elements = _Open()
+    asides: list[Element] = []
+    outer_articles: list[Element] = []
     for match in _TOKENS.finditer(page):
         piece = match[0]
         tag = _TAG.match(piece)
+        in_article = any(elements.places[name] for name in ARTICLE)
         if tag is None:
             if piece[:2] in ("<!", "<?"):
                 continue
             text = html.unescape(piece)
-            block = next((name for name, _ in reversed(open_elements) if name not in INLINE or name == "a"), "")
-            out.append(Token(f"text in {block}", text, len(text.split()), article=articles > 0))
+            holder = elements.stack[-1] if elements.stack else None
+            out.append(Token(f"text in {holder.block if holder else ''}", text, len(text.split()), article=in_article, element=holder))
             continue
         if match[1]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if closing:
-            at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
-            if at is not None:
-                for closed, region in open_elements[at:]:
-                    if region:
-                        region.last = len(out)
-                    articles -= closed in ARTICLE
-                del open_elements[at:]
+            elements.end(name, len(out))
         elif name not in VOID:
+            element = elements.open(name, len(out))
             names = " ".join(filter(None, (x for found in _NAMED.findall(piece) for x in found))).split()
-            is_aside = name in ASIDE or (name == "header" and not articles) or (
-                name not in ("html", "body", *ARTICLE) and any(map(ASIDE_NAMES.fullmatch, names)))
-            region = Region(len(out)) if is_aside or (name in ARTICLE and not articles) else None
-            if region:
-                (asides if is_aside else outer_articles).append(region)
-            open_elements.append((name, region))
-            articles += name in ARTICLE
+            if name in ASIDE or (name == "header" and not in_article) or (
+                    name not in ("html", "body", *ARTICLE) and any(map(ASIDE_NAMES.fullmatch, names))):
+                asides.append(element)
+            elif name in ARTICLE and not in_article:
+                outer_articles.append(element)
         out.append(Token(("/" if closing else "") + name, parts=name not in INLINE))
+    elements.close(0, len(out))
     _mark_asides(out, asides, outer_articles)
     return out
 
 
+def holder_of(tokens: list[Token], first: int, last: int) -> tuple[int, int]:
+    """Bounds of the element that holds the article of which ``first`` to ``last`` is the best stretch.
+
+    That is the marked article with most of the stretch.  On pages that mark none it is the
+    smallest container around the stretch, and then each one further out whose own text
+    belongs to it: much running text, or a heading, and not mostly links.
+    """
+    texts = [t for t in tokens[first:last] if t.words and not t.aside]
+    running, links, headings = [0], [0], [0]
+    for t in tokens:
+        words = 0 if t.aside else t.words
+        is_link = t.feature == "text in a"
+        running.append(running[-1] + words * (not is_link))
+        links.append(links[-1] + words * is_link)
+        headings.append(headings[-1] + words * (t.feature in ("text in h1", "text in h2")))
+
+    def within(sums: list[int], element: Element) -> int:
+        return sums[element.last] - sums[element.first]
+
+    in_articles: Counter[Element] = Counter()
+    for t in texts:
+        if t.element and t.element.article:
+            in_articles[t.element.article] += t.words
+    for article, words in in_articles.most_common(1):
+        if 2 * words >= sum(t.words for t in texts):
+            return article.first, article.last
+    element = texts[0].element if texts else None
+    while element and element.last < last and running[last] + links[last] > running[element.last] + links[element.last]:
+        element = element.parent
+    while element and element.parent and element.name != "body":
+        outer = element.parent
+        more, more_links = (within(sums, outer) - within(sums, element) for sums in (running, links))
+        belongs = more >= BELONGS * within(running, element) or within(headings, outer) > within(headings, element)
+        if element.name in CONTAINERS and (more or more_links) and not (belongs and more > more_links):
+            break
+        element = outer
+    return (element.first, element.last) if element else (first, last)
+
+
 class RegionModel:
     """What a word of each kind of text adds to a stretch, and what each tag takes off."""
 
@@ -161,6 +251,8 @@ class RegionModel:
         """The main text: white space made single, blocks in page order."""
         tokens = page_tokens(page)
         first, last = self.region(tokens)
+        if first < last:
+            first, last = holder_of(tokens, first, last)
         parts = [" " if t.parts else "" if t.text is None or t.aside else t.text for t in tokens[first:last]]
         return " ".join("".join(parts).split())
 

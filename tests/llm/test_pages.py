@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html
 import re
+import time
 
 import pytest
 
@@ -50,6 +52,50 @@ def test_elements_around_the_article_are_no_asides(rng, model):
         assert model.text(page(rng, f"{opening}{body}{closing}", "div")) == plain
 
 
+PARTS = ["<table><tr><th>Year<th>Price<tr><td>1990<td>5</table>", "<ul><li>One<li>Two <a href='/x'>linked</a></ul>", "<h2>Head</h2><dl><dt>Term<dd>Sense</dl>",
+         "<h2>Pictures</h2><img src=a><img src=b><img src=c>", "<table>" + "<tr><td>1</td><td>2</td></tr>" * 80 + "</table>", "<pre>x = 1</pre>"]
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("part", PARTS)
+def test_tables_lists_and_headings_stay(rng, model, tag, part):
+    """At the beginning, in the middle and at the end."""
+    first, second = f"<p>{prose(rng, 50)}</p>", f"<p>{prose(rng, 60)}"
+    for article in (part + first + second, first + part + second, first + second + part):
+        assert model.text(page(rng, article, tag)) == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
+def test_end_tags_may_be_left_out(rng, model):
+    text = prose(rng, 50)
+    assert model.text(page(rng, f"<p class=ad>Buy now<p>{text}<p class=promo>Buy more<table><tr><td class=ad>Buy<td>It</table>")) == f"{text} It"
+    assert model.text(page(rng, f"<ul><li class=ad>Buy now<li>{text}</ul>")) == text
+
+
+def test_parts_of_an_article_without_a_mark_go_together(rng, model):
+    blocks = [prose(rng, 40) for _ in range(5)]
+    divs = "".join(f"<div class=block><p>{b}</p></div>" for b in blocks)
+    assert model.text(page(rng, f"<h1>Title</h1><div><div>{divs}</div></div>", "div")) == " ".join(["Title", *blocks])
+    menu = "<div>" + "<a href='/'>Some other page</a> " * 9 + "</div>"
+    assert model.text(f"<body>{menu}<div>{divs}</div>{menu}<div>(c) us</div></body>") == " ".join(blocks)
+
+
+def test_the_best_stretch_is_the_best_of_all(rng, model):
+    for _ in range(60):
+        pieces = [rng.choice(["<p>", "</p>", "<li>", "<div>", "<a>", "</a>", "<b>", "<td>", prose(rng, rng.randrange(1, 6))]) for _ in range(rng.randrange(1, 25))]
+        tokens = page_tokens("".join(pieces))
+        scores = [model.score(t) for t in tokens]
+        best = max((sum(scores[i:j]) for i in range(len(tokens)) for j in range(i + 1, len(tokens) + 1)), default=0)
+        first, last = model.region(tokens)
+        assert sum(scores[first:last]) == pytest.approx(max(best, 0))
+
+
+def test_time_grows_with_the_page():
+    for repeated in ("<p>x</i>", "<b>x</i>", "<table><td><b><div>", "</p>", "<div class=ad>"):
+        started = time.perf_counter()
+        page_tokens(repeated * 30_000)
+        assert time.perf_counter() - started < 10
+
+
 def test_tokens_survive_broken_markup():
     for text in ("", "<", "a < b", "<p", "<p class='x", "<!-- open", "<script>x", "</div></div>x", '<a href="' + "<" * 3000, "<" * 5000):
         assert isinstance(page_tokens(text), list)
