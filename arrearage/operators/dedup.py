@@ -54,11 +54,11 @@ def dedup_with_passthrough(df: DataFrame, keys: Sequence[Column], eligible: Colu
     is_kept = F.coalesce(eligible, F.lit(False))
     group = [F.when(is_kept, k).alias(f"_g{i}") for i, k in enumerate(keys)]
     group.append(F.when(~is_kept, row).alias("_whole"))
-    best = F.min(F.struct(F.when(is_kept, ascending_key(order)).alias("k"), row.alias("r")))
+    best = F.min(F.when(is_kept, F.struct(ascending_key(order).alias("k"), row.alias("r"))))
     grouped = df.groupBy(*group).agg(best.alias("_best"), F.count(F.lit(1)).alias("_n"),
                                      F.max(is_kept.cast("int")).alias("_kept"))
     copies = F.when(F.col("_kept") == 1, F.lit(1)).otherwise(F.col("_n")).cast("int")
-    expanded = grouped.select(F.col("_best.r").alias("_row"), F.explode(F.sequence(F.lit(1), copies)))
+    expanded = grouped.select(F.coalesce("_best.r", "_whole").alias("_row"), F.explode(F.sequence(F.lit(1), copies)))
     return expanded.select(*[F.col("_row").getField(c).alias(c) for c in columns]) \
         .withColumn(rank_name, F.lit(1))
 

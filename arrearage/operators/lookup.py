@@ -27,7 +27,7 @@ def attach_attribute(df: DataFrame, attributes: DataFrame, key: str, type_column
 
 def is_short(keys: DataFrame) -> bool:
     """Whether a frame of numeric keys is small enough to be sent to every task."""
-    return keys.limit(MAX_LISTED_KEYS + 1).count() <= MAX_LISTED_KEYS
+    return keys.count() <= MAX_LISTED_KEYS
 
 
 def listed(keys: DataFrame) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from arrearage.schemas import SOURCE_NAMES, SOURCES, columns_of
 
 
+# Sources of up to this many rows are not counted case by case.
+SMALL_SOURCE = 1_000_000
+
+
 class SourceSchemaError(ValueError):
     """A source lacks a declared column."""
 
@@ -79,10 +83,18 @@ class Sources:
         return self._frames[name]
 
     def largest_case(self, name: str) -> int:
-        """Rows of the case that has most of them in a source, counted once on its case ids."""
+        """A number of rows that no case of a source exceeds.
+
+        That is the whole source while it is small, which its files' footers tell, and
+        otherwise the largest case, counted once on the case ids.
+        """
         if name not in self._largest:
-            sizes = getattr(self, name).groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
-            self._largest[name] = sizes.agg(F.max("n")).first()[0] or 0
+            source = getattr(self, name)
+            rows = source.count()
+            if rows > SMALL_SOURCE:
+                sizes = source.groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
+                rows = sizes.agg(F.max("n")).first()[0]
+            self._largest[name] = rows
         return self._largest[name]
 
     def items(self):
