@@ -8,11 +8,13 @@ are then joined back to every row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrearage.operators import splittable_join
 from arrearage.sources.storage import exists
 
 
@@ -54,6 +56,9 @@ RULES = (
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
+# An array is copied whenever it grows, so findings gather in blocks of this many.
+BLOCK = 256
+
 _FINDING = "struct<start:int,rank:int,kind:string,end:int>"
 
 
@@ -67,17 +72,36 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, pattern, 0).alias("whole"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FINDING}>").alias("found"))
+    lengths = F.transform(parts, lambda part: F.struct(
+        F.length(part["gap"]).alias("gap"), F.coalesce(F.length(part["whole"]), F.lit(0)).alias("whole"),
+        (F.length(part["value"]) >= rule.least).alias("counts")))
+
+    def place(block: Column, begin: Column) -> Column:
+        """Findings of one block of parts that begins at character ``begin``."""
+        start = F.struct(begin.alias("at"), F.array().cast(f"array<{_FINDING}>").alias("found"))
+
+        def add(so_far: Column, part: Column) -> Column:
+            first = so_far["at"] + part["gap"]
+            end = first + part["whole"]
+            finding = F.struct(first.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
+            found = F.when(part["counts"], F.concat(so_far["found"], F.array(finding)))
+            return F.struct(end.alias("at"), F.coalesce(found, so_far["found"]).alias("found"))
+
+        return F.aggregate(block, start, add, lambda end: end["found"])
+
+    def in_blocks(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), lambda first: F.slice(parts, first, BLOCK))
+
+    def placed(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda size, part: size + part["gap"] + part["whole"]))
+        begins = F.aggregate(sizes, F.array(F.lit(0)), lambda so_far, size: F.concat(so_far, F.array(F.element_at(so_far, -1) + size)))
+        return F.flatten(F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), place))
 
-    def add(so_far: Column, part: Column) -> Column:
-        begin = so_far["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["whole"]), F.lit(0))
-        finding = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
-                           end.alias("end"))
-        found = F.when(F.length(part["value"]) >= rule.least, F.concat(so_far["found"], F.array(finding)))
-        return F.struct(end.alias("at"), F.coalesce(found, so_far["found"]).alias("found"))
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use(value)``, with the value worked out a single time."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, add, lambda end: end["found"])).otherwise(
+    return F.when(text.rlike(rule.pattern), once(lengths, lambda parts: once(in_blocks(parts), placed))).otherwise(
         F.array().cast(f"array<{_FINDING}>"))
 
 
@@ -117,7 +141,7 @@ def scan_secrets(versions: DataFrame, ledger: str, text_column: str = "text",
     findings = (spark.read.parquet(ledger).select("blob", current.alias("found")).where(F.size("found") > 0)
                 .groupBy("blob").agg(F.flatten(F.collect_list("found.finding")).alias("findings")))
     none = F.array().cast(f"array<{_FINDING}>")
-    return rows.join(findings, "blob", "left").select(
+    return splittable_join(rows, findings, ["blob"]).select(
         "record", "blob", F.array_sort(F.coalesce("findings", none)).alias("findings"))
 
 
