@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrearage.llm.stored import stored
+from arrearage.operators import splittable_join
 
 
 def _star(arcs: DataFrame, larger_only: bool) -> DataFrame:
     """Link the neighbours of every node to the smallest of its neighbourhood."""
-    lowest = arcs.groupBy("a").agg(F.min("b").alias("low")).select(
-        F.col("a").alias("hub"), F.least("a", "low").alias("low"))
-    out = arcs.join(lowest, arcs.a == lowest.hub)
+    lowest = arcs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    out = splittable_join(arcs, lowest, ["a"], "inner")
     if larger_only:
         out = out.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
