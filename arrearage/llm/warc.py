@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrearage.llm.stored import stored
+from arrearage.operators import splittable_join
+
 RECORDS_PER_FILE = 20_000
 _MARK = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
@@ -45,8 +48,9 @@ def write_archives(pages: DataFrame, folder: str, fetched: str = "1970-01-01T00:
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("page_id"),
                         F.regexp_replace(F.col(url_column), r"\s", "%20").alias("url"), payload.alias("payload"),
                         base32_sha1(payload).alias("digest"))
+    rows = stored(rows, "numbered-pages")  # a second scan could number them otherwise
     kept = rows.groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("kept"))
-    rows = rows.join(kept, "digest")
+    rows = splittable_join(rows, kept, ["digest"], "inner")
 
     def name(page: Column, row: Column, part: str) -> Column:
         return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(":"), row.cast("string"),
