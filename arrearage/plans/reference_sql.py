@@ -8,10 +8,12 @@ tests compare both.  Shared steps are composed from the fragments below.
 
 from __future__ import annotations
 
-import re
-
 from arrearage.schemas import OUTPUTS
 
+# The commission fact without what it takes from the debtor, which the tests check by themselves.
+DEBTOR_COLUMNS = ("case_statute_id", "persons_born_number", "documento_tipo")
+FACT_COLUMNS = [name for name in (column.split()[0] for column in OUTPUTS["commission_fact"].split(", ")) if name not in DEBTOR_COLUMNS]
+
 CLIENT = "516"
 AS_OF = "DATE '2026-04-30'"
 MONTH_START = "DATE '2026-04-01'"
@@ -129,10 +131,6 @@ aged_invoices AS (
   GROUP BY case_id, ref_number, client_ref_number, invoice_id, invoice_number)"""
 
 STAGES = AGED + f""",
-case_debtors AS (
-  SELECT case_id, case_statute_id, persons_born_number,
-         if(length(translate(persons_born_number, '.-/ ', '')) > 11, 'CNPJ', 'CPF') AS documento_tipo
-  FROM client_cases INNER JOIN debtors USING (debtor_id) INNER JOIN persons USING (persons_id)),
 promise_summary AS (
   SELECT case_id, max(promise_date) AS promise_date, max(promise_capital) AS promise_capital,
          max(contact_date) AS contact_date
@@ -176,9 +174,9 @@ rated_payments AS (
   FROM shared_payments
   LEFT JOIN active_rate_bands ON dpd_final >= dpd_on_payment_day_from AND dpd_final <= dpd_on_payment_day_to),
 commission_fact AS (
-  SELECT {', '.join(re.findall(r"(?:^|, )([a-z_]+) ", OUTPUTS['commission_fact']))}
+  SELECT {', '.join(FACT_COLUMNS)}
   FROM (SELECT *, {AS_OF} AS data_carga FROM rated_payments)
-  LEFT JOIN promise_summary USING (case_id) LEFT JOIN case_debtors USING (case_id))"""
+  LEFT JOIN promise_summary USING (case_id))"""
 
 
 def _sum0(c: str) -> str:
@@ -217,8 +215,6 @@ DEDUPED_INVOICES_SQL = _stage_query(DEDUPED, "deduped_invoices")
 
 AGED_INVOICES_SQL = "WITH " + AGED.strip() + "\nSELECT * FROM aged_invoices"
 
-CASE_DEBTORS_SQL = _stage_query(STAGES, "case_debtors")
-
 PROMISE_SUMMARY_SQL = _stage_query(STAGES, "promise_summary")
 
 ACTIVE_RATE_BANDS_SQL = _stage_query(STAGES, "active_rate_bands")
@@ -229,7 +225,7 @@ DAILY_PAID_TOTAL_SQL = _stage_query(STAGES, "daily_paid_total")
 
 MATCHED_PAYMENTS_SQL = _stage_query(STAGES, "matched_payments")
 
-COMMISSION_FACT_SQL = _stage_query(STAGES, "commission_fact")
+COMMISSION_ROWS_SQL = _stage_query(STAGES, "commission_fact")
 
 PAYMENT_RANKS_SQL = (_over(STAGES, "", "SELECT case_id, payment_id, payment_date, payed_capital, rn_pg "
                                            "FROM payment_ranks"))
@@ -273,11 +269,6 @@ CASE_RECONCILIATION_SQL = (_over(STAGES, """
         f"SELECT case_id, {_sum0('received')} AS received, {_sum0('matched')} AS matched, "
         f"{_sum0('prorated')} AS prorated, {_sum0('commission')} AS commission FROM parts GROUP BY case_id"))
 
-COMMISSION_BY_DOCUMENT_TYPE_SQL = (_over(STAGES, "", f"SELECT documento_tipo, count(*) AS fact_rows, {_sum0('valor_comissao')} AS commission "
-                                    f"FROM commission_fact GROUP BY documento_tipo"))
-
-COMMISSION_BY_STATUTE_SQL = (_over(STAGES, "", f"SELECT case_statute_id, count(*) AS fact_rows, {_sum0('valor_comissao')} AS commission "
-                                    f"FROM commission_fact GROUP BY case_statute_id"))
 
 COMMISSION_BY_IMPORT_FILE_SQL = (_over(STAGES, "", f"""
         SELECT pay_insert_filename, payment_insert_user, count(*) AS fact_rows,
@@ -438,13 +429,11 @@ _QUERY_NAMES = (
     "dated_invoices",
     "deduped_invoices",
     "aged_invoices",
-    "case_debtors",
     "promise_summary",
     "active_rate_bands",
     "month_payments",
     "daily_paid_total",
     "matched_payments",
-    "commission_fact",
     "payment_ranks",
     "paid_invoice_ranks",
     "summary_report",
@@ -455,8 +444,6 @@ _QUERY_NAMES = (
     "unmatched_payments",
     "unmatched_paid_invoices",
     "case_reconciliation",
-    "commission_by_document_type",
-    "commission_by_statute",
     "commission_by_import_file",
     "daily_collections",
     "top_commission_cases",

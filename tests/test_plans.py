@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arrearage.operators import numbering, splittable_join
 from arrearage.plans import queries as q
-from arrearage.plans.reference_sql import reference_queries
+from arrearage.plans.reference_sql import COMMISSION_ROWS_SQL, DEBTOR_COLUMNS, reference_queries
 from arrearage.schemas import SOURCE_NAMES
 from tests.conftest import data_dir
 from tests.helpers import assert_same
@@ -67,7 +67,7 @@ def test_fallback_plans_give_the_same_fact(spark, monkeypatch):
     df = q.commission_fact(spark, odd)
     assert "BroadcastNestedLoopJoin" not in plan_text(df)
     assert "description" not in plan_text(df)  # read once, before the numbering
-    assert_same(df, odd, reference_queries()["commission_fact"])
+    assert_same(df.drop(*DEBTOR_COLUMNS), odd, COMMISSION_ROWS_SQL)
 
 
 @pytest.fixture()
