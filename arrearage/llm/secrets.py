@@ -62,6 +62,16 @@ BLOCK = 256
 _FINDING = "struct<start:int,rank:int,kind:string,end:int>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_blocks(items: Column) -> Column:
+    """A filled array as an array of arrays of at most ``BLOCK`` items."""
+    return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)), lambda first: F.slice(items, first, BLOCK))
+
+
 def _matches(text: Column, rule: Rule, rank: int) -> Column:
     """Findings of one rule: leftmost matches that don't overlap, in code points.
 
@@ -89,19 +99,12 @@ def _matches(text: Column, rule: Rule, rank: int) -> Column:
 
         return F.aggregate(block, start, add, lambda end: end["found"])
 
-    def in_blocks(parts: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), lambda first: F.slice(parts, first, BLOCK))
-
     def placed(blocks: Column) -> Column:
         sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda size, part: size + part["gap"] + part["whole"]))
         begins = F.aggregate(sizes, F.array(F.lit(0)), lambda so_far, size: F.concat(so_far, F.array(F.element_at(so_far, -1) + size)))
         return F.flatten(F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), place))
 
-    def once(value: Column, use: Callable[[Column], Column]) -> Column:
-        """``use(value)``, with the value worked out a single time."""
-        return F.get(F.transform(F.array(value), use), F.lit(0))
-
-    return F.when(text.rlike(rule.pattern), once(lengths, lambda parts: once(in_blocks(parts), placed))).otherwise(
+    return F.when(text.rlike(rule.pattern), _once(lengths, lambda parts: _once(_in_blocks(parts), placed))).otherwise(
         F.array().cast(f"array<{_FINDING}>"))
 
 
@@ -146,16 +149,26 @@ def scan_secrets(versions: DataFrame, ledger: str, text_column: str = "text",
 
 
 def redacted(text: Column, findings: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every finding replaced by ``mark``; overlapping ones share one mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def cut(so_far: Column, finding: Column) -> Column:
-        begins, ends = finding["start"], finding["end"]
-        gap = F.substring(text, so_far["at"] + 1, begins - so_far["at"])
-        return F.when(begins >= so_far["at"], F.struct(
-            ends.alias("at"), F.concat(so_far["out"], gap, F.lit(mark)).alias("out"))).otherwise(
-            F.struct(F.greatest(so_far["at"], ends).alias("at"), so_far["out"].alias("out")))
-
-    rest = F.aggregate(findings, start, cut, lambda end: F.concat(
-        end["out"], F.substring(text, end["at"] + 1, F.length(text))))
-    return F.when(F.size(findings) > 0, rest).otherwise(text)
+    """``text`` with every finding replaced by ``mark``; overlapping ones share one mark.
+
+    ``findings`` are in order of place.  They are cut out a block at a time, each from its own
+    stretch of the text, so a text with many findings isn't searched from its start for each.
+    """
+    def cut(block: Column, begin: Column, stretch: Column) -> Column:
+        """The stretch of text that begins at character ``begin``, without the block's findings."""
+        def add(so_far: Column, finding: Column) -> Column:
+            gap = F.substring(stretch, so_far["at"] - begin + 1, finding["start"] - so_far["at"])
+            return F.struct(F.greatest(so_far["at"], finding["end"]).alias("at"), F.when(
+                finding["start"] >= so_far["at"], F.concat(so_far["out"], gap, F.lit(mark))).otherwise(so_far["out"]).alias("out"))
+
+        return F.aggregate(block, F.struct(begin.alias("at"), F.lit("").alias("out")), add, lambda end: end["out"])
+
+    def without(blocks: Column) -> Column:
+        reach = F.aggregate(blocks, F.array(F.lit(0)), lambda so_far, block: F.concat(so_far, F.array(F.greatest(
+            F.element_at(so_far, -1), F.array_max(block["end"])))))
+        return _once(reach, lambda reach: F.concat(
+            F.array_join(F.zip_with(blocks, F.slice(reach, 1, F.size(blocks)), lambda block, begin: _once(
+                F.substring(text, begin + 1, F.array_max(block["end"]) - begin), lambda stretch: cut(block, begin, stretch))), ""),
+            F.substring(text, F.element_at(reach, -1) + 1, F.length(text))))
+
+    return F.when(F.size(findings) > 0, _once(_in_blocks(findings), without)).otherwise(text)

@@ -36,3 +36,17 @@ def test_one_of_each_near_copy_stays_when_scans_are_split_anew(spark, rng, scrat
     spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{scratch}/documents")
     kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(f"{scratch}/documents"), scratch).collect()
     assert sorted(r.doc_id % 100 for r in kept) == list(range(100))
+
+
+def test_odd_rows_pass_every_stage(spark, odd_documents, rng, scratch):
+    odd = odd_documents.selectExpr("*", "1 as findings", "2 as masked", "3 as secrets", "4 as document")
+    spark.createDataFrame([(i, 1, i % 2) for i in range(1, 8)], "doc_id long, quality int, toxic int").where("toxic = 0").write.parquet(
+        f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, prose(rng, 40)), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for docs, left in ((odd, odd.distinct().count() - 1), (odd.limit(0), 0)):  # two long texts are equal
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, docs, scratch)
+            assert kept.columns == docs.columns
+            docs = kept
+        assert docs.count() == left
+        corpus_pipeline.pack(spark, docs, scratch).collect()
