@@ -27,10 +27,6 @@ FEATURES = 1 << 14
 LEAST_SIMILARITY = 0.6
 FALSE_ALARMS = 0.001
 
-# A notice names a licence or speaks of what is permitted.  Paragraphs that do neither, such as the
-# later lines of a notice that was wrapped, are not classified.
-GRANTS = r"(?i)licen[sc]e|permission|permitted|redistribut|public domain"
-
 # The notices by which each licence family is announced.
 NOTICES = {
     "Apache": (
@@ -213,13 +209,16 @@ def find_notices(documents: DataFrame, model: LicenseModel | None = None, id_col
     notices = F.array(*[F.array(*[F.array(*map(F.lit, x)) for x in family]) for family in known])
     own_terms = [sorted(t for t in set().union(*family) if families_with[t] == 1) for family in known]
     marks = F.array(*[F.array(*map(F.lit, family)) for family in own_terms])
-    # Stored, so that only these paragraphs are classified: within one plan Spark may work out the
-    # chances, which several conditions need, before it looks at the first condition.
-    paragraphs = stored(_paragraphs(documents, id_column, text_column).where(F.col("paragraph").rlike(GRANTS)), "licence-paragraphs")
-    paragraphs = paragraphs.withColumn("terms", terms(F.col("paragraph")))
-    judged = model.classifier.setProbabilityCol("chances").transform(_features(paragraphs)).where("prediction > 0")
     chance = vector_to_array("chances")
-    judged = judged.where(1 - chance[0] >= model.least).select(
+    # A paragraph that neither names a licence nor has words of one family alone is never reported,
+    # whatever its class.  All others are stored, so that only these are classified: within one plan
+    # Spark may work out the chances, which several conditions need, before the first condition.
+    telling = F.array(*map(F.lit, sorted(set().union(*own_terms))))
+    possible = stored(_paragraphs(documents, id_column, text_column).where(
+        _names_licence(F.col("paragraph")) | F.arrays_overlap(terms(F.col("paragraph")), telling)), "licence-paragraphs")
+    possible = possible.withColumn("terms", terms(F.col("paragraph")))
+    judged = model.classifier.setProbabilityCol("chances").transform(_features(possible)).where(
+        (F.col("prediction") > 0) & (1 - chance[0] >= model.least)).select(
         "doc_id", F.col("paragraph_no").cast("int").alias("paragraph_no"), "paragraph", "terms",
         chance.alias("chances"), F.col("prediction").cast("int").alias("label"))
 

@@ -39,3 +39,12 @@ def test_notices_are_found_with_their_family(spark, documents, odd_documents):
     assert find_notices(odd_documents, model).count() == 0
     assert find_notices(odd_documents.limit(0), model).count() == 0
     assert find_notices(documents.limit(0)).count() == 0
+
+
+def test_notices_need_no_word_for_permission(spark, documents):
+    """Short forms and the later lines of a wrapped notice are notices, too."""
+    lines = [("CC BY-SA", "Creative Commons Attribution-ShareAlike 4.0 International"), ("CC BY-SA", "CC BY-SA 4.0"),
+             ("MIT", "of this software and associated documentation files (the \"Software\"), to deal")]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(lines)], "doc_id long, text string")
+    found = find_notices(rows, train(documents)).collect()
+    assert {r.doc_id: r.family for r in found} == {i: family for i, (family, _) in enumerate(lines)}
