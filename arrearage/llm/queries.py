@@ -93,11 +93,11 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
     def number(text: str, pattern: str) -> Column:
         return F.regexp_extract(text, pattern, 1).try_cast("long")
 
-    return warc.read_archives(spark, folder).select(
+    return warc.read_captures(spark, folder).select(
         number("metadata", r"(?m)^page-id: (\d+)").alias("page_id"),
         number("metadata", r"(?m)^payload-length: (\d+)").alias("payload_bytes"),
-        F.regexp_replace("response.digest", "^sha1:", "").alias("payload_digest"), F.col("response.type").alias("record_type"),
-        number("response.refers_to", r"page:(\d+):").alias("refers_to"))
+        F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"), F.col("type").alias("record_type"),
+        number("refers_to", r"page:(\d+):").alias("refers_to"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once and return the stored copy: lost executors reread it."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

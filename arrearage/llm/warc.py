@@ -48,7 +48,7 @@ def write_archives(pages: DataFrame, folder: str, fetched: str = "1970-01-01T00:
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("page_id"),
                         F.regexp_replace(F.col(url_column), r"\s", "%20").alias("url"), payload.alias("payload"),
                         base32_sha1(payload).alias("digest"))
-    rows = stored(rows, "numbered-pages")  # a second scan could number them otherwise
+    rows = stored(rows, "numbered-pages", compression="zstd")  # a second scan could number them otherwise
     kept = rows.groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("kept"))
     rows = splittable_join(rows, kept, ["digest"], "inner")
 
@@ -103,13 +103,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "type", "id", "concurrent_to", "refers_to", "url", "digest", "content"])
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per capture, with its records nested.
+def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per capture: ``id, type, url, digest, refers_to, payload, request, metadata``.
 
-    ``response (id, type, url, digest, refers_to, payload)``, ``request`` and ``metadata``
-    (the text of each, or null where the archive has none).  ``payload`` is null for a
-    revisit.  The archives must be gzip files, which are read as streams, a record at a
-    time.
+    ``request`` and ``metadata`` are the text of each, or null where the archive has none.
+    ``payload`` is null for a revisit.  The archives must be gzip files, which are read as
+    streams, a record at a time.  Columns that are not used, such as the payload, stay where
+    they are read while a capture's records are brought together.
     """
     lines = spark.read.option("lineSep", _MARK).schema("value string").text(folder)
     records = lines.select(F.col("value").cast("binary").alias("value")).mapInArrow(
@@ -119,10 +119,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def of(column: str, condition: Column) -> Column:
         return F.max(F.when(condition, F.col(column)))
 
-    return records.groupBy(F.coalesce("concurrent_to", "id").alias("capture")).agg(
+    return records.groupBy(F.coalesce("concurrent_to", "id").alias("id")).agg(
         of("type", is_response).alias("type"), of("url", is_response).alias("url"), of("digest", is_response).alias("digest"),
         of("refers_to", is_response).alias("refers_to"), of("content", F.col("type") == "response").alias("payload"),
         of("content", F.col("type") == "request").alias("request"),
-        of("content", F.col("type") == "metadata").alias("metadata")).select(
-        F.struct(F.col("capture").alias("id"), "type", "url", "digest", "refers_to", "payload").alias("response"),
-        "request", "metadata")
+        of("content", F.col("type") == "metadata").alias("metadata"))
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The captures of :func:`read_captures` with their records nested: ``response (id, type, url,
+    digest, refers_to, payload)``, ``request`` and ``metadata``."""
+    return read_captures(spark, folder).select(
+        F.struct("id", "type", "url", "digest", "refers_to", "payload").alias("response"), "request", "metadata")

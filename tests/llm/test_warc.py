@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 
+from arrearage.llm.queries import page_captures
 from arrearage.llm.stored import new_folder
 from arrearage.llm.warc import read_archives, write_archives
 
@@ -37,3 +38,12 @@ def test_odd_rows(spark):
     assert types == ["response"] * 3 + ["revisit"] * 2
     write_archives(df.limit(0), empty)
     assert read_archives(spark, empty).count() == 0
+
+
+def test_unused_payloads_are_not_moved(spark, tmp_path):
+    spark.createDataFrame([(1, "u", "x"), (2, "u", "x")], "page_id long, url string, html string").write.parquet(
+        f"{tmp_path}/pages.parquet")
+    found = page_captures(spark, str(tmp_path))
+    assert " AS payload#" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found.collect()} == {
+        (1, 1, "revisit", 2), (2, 1, "response", None)}
