@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrearage.llm.words import PUNCTUATION, Words, blocks, run_hashes, text_bytes
+from arrearage.llm.words import PUNCTUATION, Words, blocks, kept_rows, run_hashes, text_bytes
 
 TILE_WORDS = 5
 LEAST_COVERAGE = 0.5
@@ -152,7 +152,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: fl
             for batch in batches:
                 keep = np.ones(len(batch), dtype=bool)
                 keep[[leak[0] for leak in items.value.leaks(batch[text_column], least_coverage)]] = False
-                yield batch.filter(pa.array(keep))
+                yield from kept_rows(batch, keep, text_column)
 
         documents = documents.mapInArrow(run, documents.schema)
     return documents

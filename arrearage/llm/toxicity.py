@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearage.llm.words import PUNCTUATION, Words, blocks, text_bytes
+from arrearage.llm.words import PUNCTUATION, Words, blocks, kept_rows, text_bytes
 
 MOST_TOXIC = 6_000
 MOST_CLEAN = 12_000
@@ -214,6 +214,6 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, least: float = 0.5
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [part[-1] for part in _text_scores(shared.value, batch[text_column])]
-            yield batch.filter(pa.array(np.concatenate([*scores, np.empty(0)]) < least))
+            yield from kept_rows(batch, np.concatenate([*scores, np.empty(0)]) < least, text_column)
 
     return documents.mapInArrow(run, documents.schema)

@@ -76,6 +76,13 @@ def blocks(offsets: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def kept_rows(batch: pa.RecordBatch, keep: np.ndarray, text_column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch to keep, about a megabyte of text at a time, so that no second copy
+    of the whole batch is held on its way out."""
+    for first, last in blocks(text_bytes(batch[text_column])[1], 1 << 20):
+        yield batch.slice(first, last - first).filter(pa.array(keep[first:last]))
+
+
 class Words:
     """The words of some rows: hashes, byte positions, and where each row's words begin."""
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 
-from arrearage.llm.words import PUNCTUATION, Words, blocks, shingle_sets, text_bytes, word_hashes
+from arrearage.llm.words import PUNCTUATION, Words, blocks, kept_rows, shingle_sets, text_bytes, word_hashes
 
 TEXTS = ["One two  THREE", None, "", " \t\n", "one", "é one\x0btwo x", "a b c d a b c d", "x" * 5000]
 
@@ -42,3 +43,13 @@ def test_shingle_sets():
     assert [len(s) for s in sets] == [3, 1, 1, 0, 1]
     assert sets[1].tolist() == sets[2].tolist()
     assert sets[4][0] in sets[0]
+
+
+def test_kept_rows_leave_in_pieces():
+    texts = [None, "", *("x" * 300_000 for _ in range(10))]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(12)), "text": texts})
+    keep = np.arange(12) % 3 != 1
+    pieces = list(kept_rows(batch, keep, "text"))
+    assert [i for piece in pieces for i in piece["id"].to_pylist()] == np.flatnonzero(keep).tolist()
+    assert len(pieces) > 2 and max(piece.nbytes for piece in pieces) < 1_100_000
+    assert not list(kept_rows(batch.slice(0, 0), keep[:0], "text"))
