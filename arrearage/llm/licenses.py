@@ -210,17 +210,13 @@ def find_notices(documents: DataFrame, model: LicenseModel | None = None, id_col
     own_terms = [sorted(t for t in set().union(*family) if families_with[t] == 1) for family in known]
     marks = F.array(*[F.array(*map(F.lit, family)) for family in own_terms])
     chance = vector_to_array("chances")
-    # A paragraph that neither names a licence nor has words of one family alone is never reported,
-    # whatever its class.  All others are stored, so that only these are classified: within one plan
-    # Spark may work out the chances, which several conditions need, before the first condition.
-    telling = F.array(*map(F.lit, sorted(set().union(*own_terms))))
-    possible = stored(_paragraphs(documents, id_column, text_column).where(
-        _names_licence(F.col("paragraph")) | F.arrays_overlap(terms(F.col("paragraph")), telling)), "licence-paragraphs")
-    possible = possible.withColumn("terms", terms(F.col("paragraph")))
-    judged = model.classifier.setProbabilityCol("chances").transform(_features(possible)).where(
-        (F.col("prediction") > 0) & (1 - chance[0] >= model.least)).select(
+    paragraphs = _paragraphs(documents, id_column, text_column).withColumn("terms", terms(F.col("paragraph")))
+    # Stored with their terms, so that only likely notices are compared with the known ones: within one
+    # plan Spark may compare every paragraph first, and take its terms anew for each known notice.
+    judged = stored(model.classifier.setProbabilityCol("chances").transform(_features(paragraphs)).where(
+        1 - chance[0] >= model.least).select(
         "doc_id", F.col("paragraph_no").cast("int").alias("paragraph_no"), "paragraph", "terms",
-        chance.alias("chances"), F.col("prediction").cast("int").alias("label"))
+        chance.alias("chances"), F.col("prediction").cast("int").alias("label")), "licence-notices").where("label > 0")
 
     def closest(family: Column) -> Column:
         """Shared terms by those of the shorter text, and a little by those of the longer one."""

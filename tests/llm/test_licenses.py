@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from arrearage.llm import licenses
 from arrearage.llm.licenses import HELD_OUT_NOTICES, NOTICES, UNKNOWN, find_notices, train
 from tests.llm.conftest import prose
 
@@ -48,3 +49,18 @@ def test_notices_need_no_word_for_permission(spark, documents):
     rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(lines)], "doc_id long, text string")
     found = find_notices(rows, train(documents)).collect()
     assert {r.doc_id: r.family for r in found} == {i: family for i, (family, _) in enumerate(lines)}
+
+
+def test_only_likely_notices_are_compared_with_the_known_ones(spark, rng, documents, monkeypatch):
+    """Comparing is slow, and common words of a notice, such as "for", are in most paragraphs."""
+    compared = []
+
+    def stored(df, purpose, store=licenses.stored):
+        compared.append(store(df, purpose))
+        return compared[-1]
+
+    monkeypatch.setattr(licenses, "stored", stored)
+    lines = [*(f"{prose(rng, 20)} for all {prose(rng, 5)}" for _ in range(40)), "Licensed under CC BY 4.0."]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(lines)], "doc_id long, text string")
+    assert [(r.doc_id, r.family) for r in find_notices(rows, train(documents)).collect()] == [(40, "CC BY")]
+    assert [x.count() for x in compared] == [1]
